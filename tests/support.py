@@ -35,8 +35,6 @@ def _norm_value(v):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
-        if isinstance(v, __import__("datetime").date) and not isinstance(v, __import__("datetime").datetime):
-            return str(ts.date())
         return ts.value // 1000
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm_value(x) for x in v)
@@ -66,9 +64,9 @@ def _key(row):
         if isinstance(v, bool):
             return (1, str(int(v)))
         if isinstance(v, float):
-            return (2, f"{v:.6e}")
+            return (2, float(f"{v:.9g}"))
         if isinstance(v, int):
-            return (2, f"{float(v):.6e}")
+            return (2, v)
         if isinstance(v, tuple):
             return (3, str([k(x) for x in v]))
         return (4, str(v))

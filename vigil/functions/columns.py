@@ -67,12 +67,12 @@ def floor_to_seconds(c, seconds: int) -> Column:
 
 def lenient_double(c) -> Column:
     """Read text or a number as a double; anything unreadable or non-finite is null."""
-    return finite_or_null(F.try_cast(col(c).cast("string"), "double"))
+    return finite_or_null(col(c).cast("string").try_cast("double"))
 
 
 def lenient_boolean(c) -> Column:
     """true/false, 0/1 and their text forms in any case; anything else is null."""
-    text = F.lower(F.trim(col(c).cast("string")))
+    text = F.lower(col(c).cast("string"))
     return (
         F.when(text.isin("true", "1"), F.lit(True))
         .when(text.isin("false", "0"), F.lit(False))

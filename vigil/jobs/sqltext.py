@@ -32,7 +32,7 @@ def round_div(num: str, den: str) -> str:
 # Valid transactions with defaults written back, as the enrichment reads them.
 VALID_TXN = f"""
 SELECT event_id, user_id, {ts_from_epoch('ingestion_timestamp')} AS event_time,
-       CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS amount,
+       CASE WHEN amount IS NULL OR NOT (isfinite(amount) OR isinf(amount)) THEN 0.0 ELSE amount END AS amount,
        coalesce(hour_of_day, 0) AS hour_of_day, day_of_week,
        coalesce(merchant_category, 'other') AS merchant_category,
        coalesce(location_match, true) AS location_match,
@@ -70,3 +70,30 @@ SELECT *, CAST((NOT location_match)::INTEGER + (NOT device_known)::INTEGER + is_
                + is_odd_hour + (amount_zscore > 3)::INTEGER AS DOUBLE) AS risk_score_raw
 FROM z
 """
+
+
+def clean_json(expr: str) -> str:
+    """Replace bare NaN / Infinity value tokens by null so DuckDB can parse the text."""
+    pattern = r"([:\[,]\s*)(-?Infinity|NaN)(\s*[,}\]])"
+    once = f"regexp_replace({expr}, '{pattern}', '\\1null\\3', 'g')"
+    return f"regexp_replace({once}, '{pattern}', '\\1null\\3', 'g')"
+
+
+def json_double(j: str, key: str, booleans: bool = True) -> str:
+    """A finite double from a JSON number, numeric string or (optionally) boolean; else NULL."""
+    path = f"'$.\"{key}\"'"
+    bool_branch = (
+        f"WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string({j}, {path}) = 'true' THEN 1.0 ELSE 0.0 END "
+        if booleans else ""
+    )
+    raw = f"TRY_CAST(json_extract_string({j}, {path}) AS DOUBLE)"
+    return (
+        f"(CASE json_type({j}, {path}) {bool_branch}"
+        f"WHEN 'VARCHAR' THEN CASE WHEN isfinite({raw}) THEN {raw} END "
+        f"WHEN 'DOUBLE' THEN CASE WHEN isfinite({raw}) THEN {raw} END "
+        f"WHEN 'BIGINT' THEN {raw} WHEN 'UBIGINT' THEN {raw} WHEN 'HUGEINT' THEN {raw} END)"
+    )
+
+
+def json_object_nonempty(j: str) -> str:
+    return f"(coalesce(json_valid({j}), false) AND json_type({j}) = 'OBJECT' AND json_array_length(json_keys({j})) > 0)"
