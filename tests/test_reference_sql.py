@@ -8,6 +8,17 @@ from vigil.jobs import alerting, history, metrics, transactions
 CASES = [
     (transactions.risky_transactions, transactions.RISKY_TRANSACTIONS_SQL),
     (transactions.risk_score_distribution, transactions.RISK_SCORE_DISTRIBUTION_SQL),
+    (transactions.label_transactions, transactions.LABEL_TRANSACTIONS_SQL),
+    (transactions.rule_label_confusion, transactions.RULE_LABEL_CONFUSION_SQL),
+    (transactions.trailing_txn_count, transactions.TRAILING_TXN_COUNT_SQL),
+    (transactions.feature_vector, transactions.FEATURE_VECTOR_SQL),
+    (transactions.arrival_lateness, transactions.ARRIVAL_LATENESS_SQL),
+    (transactions.redelivered_events, transactions.REDELIVERED_EVENTS_SQL),
+    (transactions.phase_transitions, transactions.PHASE_TRANSITIONS_SQL),
+    (transactions.rolling_label_rate, transactions.ROLLING_LABEL_RATE_SQL),
+    (transactions.deviation_score_job, transactions.DEVIATION_SCORE_SQL),
+    (transactions.user_deviation_score, transactions.USER_DEVIATION_SCORE_SQL),
+    (transactions.attach_model_version, transactions.ATTACH_MODEL_VERSION_SQL),
     (alerting.route_by_severity, alerting.ROUTE_BY_SEVERITY_SQL),
     (alerting.alert_message, alerting.ALERT_MESSAGE_SQL),
     (alerting.recent_alerts, alerting.RECENT_ALERTS_SQL),

@@ -90,13 +90,17 @@ def keyed_prefix(
     include_current: bool = False,
     bucket_seconds: int = 3600,
     count_name: str | None = None,
+    mins: dict[str, Column] | None = None,
+    maxs: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Running sums over all earlier rows of each key, in a total order.
+    """Running aggregates over all earlier rows of each key, in a total order.
 
     ``order_cols`` is the full ordering and must start with ``time_col``
-    ascending.  ``sums`` maps output names to expressions whose running sum
-    is wanted; ``count_name`` optionally adds the running row count.  With
-    ``include_current`` the row itself is part of its own sums.
+    ascending.  ``sums``, ``mins`` and ``maxs`` map output names to
+    expressions whose running sum, minimum or maximum is wanted;
+    ``count_name`` optionally adds the running row count.  With
+    ``include_current`` the row itself is part of its own aggregates.  Sums
+    over no rows are 0; minima and maxima over no rows are null.
 
     No task sees more than one (key, bucket): the per-bucket totals are
     aggregated first (a partial, map-side aggregate), turned into offsets by a
@@ -104,24 +108,23 @@ def keyed_prefix(
     """
     bucket = _bucket_expr(time_col, bucket_seconds)
     staged = df.withColumn(BUCKET_COL, bucket)
-    values = dict(sums)
+    specs: list[tuple[str, str, Column]] = [(name, "sum", expr) for name, expr in sums.items()]
     if count_name:
-        values[count_name] = F.lit(1).cast("long")
-    tmp = {name: f"_vg_v_{i}" for i, name in enumerate(values)}
-    for name, expr in values.items():
-        staged = staged.withColumn(tmp[name], expr)
+        specs.append((count_name, "sum", F.lit(1).cast("long")))
+    specs += [(name, "min", expr) for name, expr in (mins or {}).items()]
+    specs += [(name, "max", expr) for name, expr in (maxs or {}).items()]
+    agg_fn = {"sum": F.sum, "min": F.min, "max": F.max}
+    for i, (_, _, expr) in enumerate(specs):
+        staged = staged.withColumn(f"_vg_v_{i}", expr)
 
     totals = staged.groupBy(*keys, BUCKET_COL).agg(
-        *[F.sum(tmp[name]).alias(f"_vg_tot_{i}") for i, name in enumerate(values)]
+        *[agg_fn[kind](f"_vg_v_{i}").alias(f"_vg_tot_{i}") for i, (_, kind, _) in enumerate(specs)]
     )
     before = Window.partitionBy(*keys).orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
         BUCKET_COL,
-        *[
-            F.coalesce(F.sum(f"_vg_tot_{i}").over(before), F.lit(0)).alias(f"_vg_off_{i}")
-            for i, _ in enumerate(values)
-        ],
+        *[agg_fn[kind](f"_vg_tot_{i}").over(before).alias(f"_vg_off_{i}") for i, (_, kind, _) in enumerate(specs)],
     )
     joined = null_safe_join(staged, offsets, [*keys, BUCKET_COL])
     end = 0 if include_current else -1
@@ -131,13 +134,81 @@ def keyed_prefix(
         .rowsBetween(Window.unboundedPreceding, end)
     )
     out = joined
-    for i, name in enumerate(values):
-        running = F.coalesce(F.sum(tmp[name]).over(inner), F.lit(0))
-        out = out.withColumn(name, F.col(f"_vg_off_{i}") + running)
-    drop = [BUCKET_COL, *tmp.values()] + [f"_vg_off_{i}" for i, _ in enumerate(values)]
+    for i, (name, kind, _) in enumerate(specs):
+        running = agg_fn[kind](f"_vg_v_{i}").over(inner)
+        off = F.col(f"_vg_off_{i}")
+        if kind == "sum":
+            value = F.coalesce(off, F.lit(0)) + F.coalesce(running, F.lit(0))
+        elif kind == "min":
+            value = F.least(off, running)
+        else:
+            value = F.greatest(off, running)
+        out = out.withColumn(name, value)
+    drop = [BUCKET_COL] + [f"_vg_v_{i}" for i in range(len(specs))] + [f"_vg_off_{i}" for i in range(len(specs))]
     return out.drop(*drop)
 
 
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    order_cols: Sequence[Column | str],
+    value_col: str,
+    name: str,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Add the value of the previous row of the same key in a total order.
+
+    The previous row is found inside the row's time bucket; the first row of
+    a bucket takes the last value of the nearest earlier non-empty bucket
+    from a small per-bucket table.  The first row of a key gets null.
+    """
+    bucket = _bucket_expr(time_col, bucket_seconds)
+    staged = df.withColumn(BUCKET_COL, bucket).withColumn("_vg_ord", F.struct(*[
+        (c if isinstance(c, Column) else F.col(c)) for c in order_cols
+    ]))
+    last_of_bucket = staged.groupBy(*keys, BUCKET_COL).agg(
+        F.max_by(F.col(value_col), F.col("_vg_ord")).alias("_vg_last")
+    )
+    carried = last_of_bucket.select(
+        *keys,
+        BUCKET_COL,
+        F.lag("_vg_last").over(Window.partitionBy(*keys).orderBy(BUCKET_COL)).alias("_vg_carry"),
+        F.lag(BUCKET_COL).over(Window.partitionBy(*keys).orderBy(BUCKET_COL)).alias("_vg_has_prev"),
+    )
+    joined = null_safe_join(staged, carried, [*keys, BUCKET_COL])
+    inner = Window.partitionBy(*keys, BUCKET_COL).orderBy(*order_cols)
+    first_in_bucket = F.row_number().over(inner) == 1
+    prev = F.when(first_in_bucket, F.col("_vg_carry")).otherwise(F.lag(value_col).over(inner))
+    return joined.withColumn(name, prev).drop(BUCKET_COL, "_vg_ord", "_vg_carry", "_vg_has_prev")
+
+
+def rolling_rows_sum(
+    df: DataFrame,
+    position_col: str,
+    prefix_col: str,
+    rows: int,
+    name: str,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Sum over the last ``rows`` rows (the current one included) from a prefix sum.
+
+    ``prefix_col`` is the running sum through each row and ``position_col``
+    its 1-based position.  The sum is ``prefix[k] - prefix[k - rows]``; the
+    second term is fetched by an equi-join on position, which spreads evenly
+    because positions are unique.
+    """
+    earlier = df.select(
+        *keys,
+        (F.col(position_col) + F.lit(rows)).alias(position_col),
+        F.col(prefix_col).alias("_vg_prefix_before"),
+    )
+    joined = null_safe_join(df, earlier, [*keys, position_col], how="left")
+    return joined.withColumn(
+        name, F.col(prefix_col) - F.coalesce(F.col("_vg_prefix_before"), F.lit(0))
+    ).drop("_vg_prefix_before")
+
+
 def with_position(
     df: DataFrame,
     time_col: str,
