@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import math
 import os
 
@@ -20,9 +21,29 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
+def _canonical_json(text: str):
+    """JSON text compared as a value: key order, spacing and int/float spelling ignored."""
+    def walk(x):
+        if isinstance(x, dict):
+            return {k: walk(v) for k, v in x.items()}
+        if isinstance(x, list):
+            return [walk(v) for v in x]
+        if isinstance(x, bool) or x is None:
+            return x
+        if isinstance(x, (int, float)):
+            return float(x)
+        return x
+    try:
+        return "json:" + json.dumps(walk(json.loads(text)), sort_keys=True)
+    except ValueError:
+        return text
+
+
 def _norm_value(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, str) and v[:1] in "{[":
+        return _canonical_json(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (pd.Timestamp,)):

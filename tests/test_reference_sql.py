@@ -3,7 +3,7 @@
 import pytest
 
 from support import assert_same_rows, duck
-from vigil.jobs import alerting, history, metrics, transactions
+from vigil.jobs import alerting, drift, history, metrics, routing, transactions
 
 CASES = [
     (transactions.risky_transactions, transactions.RISKY_TRANSACTIONS_SQL),
@@ -38,6 +38,16 @@ CASES = [
     (history.shadow_slice, history.SHADOW_SLICE_SQL),
     (history.challenger_moments, history.CHALLENGER_MOMENTS_SQL),
     (history.event_rates, history.EVENT_RATES_SQL),
+    (routing.dedup_alerts, routing.DEDUP_ALERTS_SQL),
+    (routing.route_alerts, routing.ROUTE_ALERTS_SQL),
+    (routing.alert_outcomes, routing.ALERT_OUTCOMES_SQL),
+    (routing.deliver_notifications, routing.DELIVER_NOTIFICATIONS_SQL),
+    (routing.retrain_triggers_from_drift, routing.RETRAIN_TRIGGERS_FROM_DRIFT_SQL),
+    (drift.ddm_error_drift, drift.DDM_ERROR_DRIFT_SQL),
+    (drift.merge_drift_events, drift.MERGE_DRIFT_EVENTS_SQL),
+    (drift.drift_counts, drift.DRIFT_COUNTS_SQL),
+    (drift.time_since_drift, drift.TIME_SINCE_DRIFT_SQL),
+    (drift.drift_detection_delay, drift.DRIFT_DETECTION_DELAY_SQL),
     (metrics.counter_rates, metrics.COUNTER_RATES_SQL),
     (metrics.process_restarts, metrics.PROCESS_RESTARTS_SQL),
     (metrics.flow_totals, metrics.FLOW_TOTALS_SQL),
@@ -52,3 +62,13 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), duck(root, sql))
+
+
+def test_standin_backfill_matches_reference_sql(spark, sf_small):
+    # Replayed copies tie on every ordering key but get different deviation
+    # scores, so which copy's score is kept is not determined; the larger and
+    # odd tables hold such copies, the smallest one does not.
+    root = sf_small
+    assert_same_rows(
+        routing.standin_alert_backfill(spark, root), duck(root, routing.STANDIN_ALERT_BACKFILL_SQL), rel=5e-6
+    )
