@@ -3,7 +3,7 @@
 import pytest
 
 from support import assert_same_rows, duck
-from vigil.jobs import alerting, drift, history, metrics, routing, transactions
+from vigil.jobs import alerting, drift, history, ingest, metrics, models, routing, transactions
 
 CASES = [
     (transactions.risky_transactions, transactions.RISKY_TRANSACTIONS_SQL),
@@ -38,6 +38,9 @@ CASES = [
     (history.shadow_slice, history.SHADOW_SLICE_SQL),
     (history.challenger_moments, history.CHALLENGER_MOMENTS_SQL),
     (history.event_rates, history.EVENT_RATES_SQL),
+    (history.rolling_flag_rate, history.ROLLING_FLAG_RATE_SQL),
+    (history.current_status, history.CURRENT_STATUS_SQL),
+    (history.adaptive_threshold, history.ADAPTIVE_THRESHOLD_SQL),
     (routing.dedup_alerts, routing.DEDUP_ALERTS_SQL),
     (routing.route_alerts, routing.ROUTE_ALERTS_SQL),
     (routing.alert_outcomes, routing.ALERT_OUTCOMES_SQL),
@@ -48,6 +51,10 @@ CASES = [
     (drift.drift_counts, drift.DRIFT_COUNTS_SQL),
     (drift.time_since_drift, drift.TIME_SINCE_DRIFT_SQL),
     (drift.drift_detection_delay, drift.DRIFT_DETECTION_DELAY_SQL),
+    (ingest.decode_raw_transactions, ingest.DECODE_RAW_TRANSACTIONS_SQL),
+    (ingest.write_scored_history, ingest.WRITE_SCORED_HISTORY_SQL),
+    (ingest.publish_scored_events, ingest.PUBLISH_SCORED_EVENTS_SQL),
+    (models.promote_model, models.PROMOTE_MODEL_SQL),
     (metrics.counter_rates, metrics.COUNTER_RATES_SQL),
     (metrics.process_restarts, metrics.PROCESS_RESTARTS_SQL),
     (metrics.flow_totals, metrics.FLOW_TOTALS_SQL),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import floor_to_seconds
 from vigil.jobs.sqltext import clean_json, json_double, json_object_nonempty
 from vigil.operators.features import restored_features
+from vigil.operators.ordering import rolling_mean_rows
+from vigil.operators.scoring import adaptive_threshold as adaptive_threshold_frame
 from vigil.plans.topk import newest_rows
 from vigil.schemas import FEATURE_NAMES, SCORED_COLUMNS
 from vigil.sources.tables import read_history as scan_history
@@ -322,3 +324,109 @@ SELECT TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(coalesce(p.w, s.w)
        coalesce(flagged, 0) / 60.0 AS flagged_per_second
 FROM p FULL OUTER JOIN s ON p.w = s.w
 """
+
+
+SCORED_ORDER = ["timestamp", "event_id"]
+
+
+def rolling_flag_rate(spark: SparkSession, root: str, rows: int = 1000, min_rows: int = 100) -> DataFrame:
+    """Share of the last 1,000 scored events whose score exceeded the threshold in force."""
+    s = _scored(spark, root)
+    exceeded = F.coalesce(F.col("anomaly_score") > F.col("threshold_used"), F.lit(False)).cast("int")
+    rated = rolling_mean_rows(s, exceeded, "timestamp", SCORED_ORDER, rows, "flag_rate", min_rows=min_rows)
+    return rated.select("timestamp", "event_id", "flag_rate")
+
+
+ROLLING_FLAG_RATE_SQL = """
+SELECT timestamp, event_id,
+       CASE WHEN row_number() OVER w >= 100 THEN
+         avg(CAST(coalesce(anomaly_score > threshold_used, false) AS INTEGER)) OVER (w ROWS BETWEEN 999 PRECEDING AND CURRENT ROW)
+       END AS flag_rate
+FROM scored_events WINDOW w AS (ORDER BY timestamp, event_id NULLS FIRST)
+"""
+
+
+# Numeric code of each traffic phase on the status panel.
+PHASE_CODES = {"normal": 0, "drift": 1, "attack": 2}
+
+
+def current_status(spark: SparkSession, root: str, recent: int = 1000) -> DataFrame:
+    """Latest model version, threshold and phase, and the flag rate of the last 1,000 events.
+
+    The latest non-null value of each column is a ``max_by`` over the
+    (timestamp, event_id) order, a partial aggregate; the recent flag rate
+    reads only the newest rows, found by per-bucket counts.
+    """
+    s = _scored(spark, root)
+    order = F.struct("timestamp", "event_id")
+
+    def latest(c: str) -> F.Column:
+        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+
+    newest, _ = newest_rows(s, recent, "timestamp", newest_first())
+    summary = s.select(
+        "timestamp", "model_version", "threshold_used", "phase", "event_id",
+        F.lit(None).cast("double").alias("_flag"),
+    ).unionByName(
+        newest.select(
+            F.lit(None).cast("timestamp").alias("timestamp"),
+            F.lit(None).cast("int").alias("model_version"),
+            F.lit(None).cast("double").alias("threshold_used"),
+            F.lit(None).cast("string").alias("phase"),
+            F.lit(None).cast("string").alias("event_id"),
+            F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("double").alias("_flag"),
+        )
+    )
+    code = None
+    for name, value in PHASE_CODES.items():
+        c = F.col("phase") == F.lit(name)
+        code = F.when(c, F.lit(value)) if code is None else code.when(c, F.lit(value))
+    return summary.agg(
+        F.max("timestamp").alias("as_of"),
+        latest("model_version").alias("model_version"),
+        latest("threshold_used").alias("threshold"),
+        (F.avg("_flag") * F.lit(100.0)).alias("flag_rate_pct"),
+        latest("phase").alias("phase"),
+    ).withColumn("phase_code", code)
+
+
+CURRENT_STATUS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (ORDER BY timestamp DESC, event_id DESC NULLS LAST) AS back FROM scored_events)
+SELECT max(timestamp) AS as_of,
+       arg_max(model_version, (timestamp, event_id)) FILTER (WHERE model_version IS NOT NULL) AS model_version,
+       arg_max(threshold_used, (timestamp, event_id)) FILTER (WHERE threshold_used IS NOT NULL) AS threshold,
+       100.0 * avg(CAST(coalesce(is_anomaly, false) AS DOUBLE)) FILTER (WHERE back <= 1000) AS flag_rate_pct,
+       arg_max(phase, (timestamp, event_id)) FILTER (WHERE phase IS NOT NULL) AS phase,
+       CASE arg_max(phase, (timestamp, event_id)) FILTER (WHERE phase IS NOT NULL)
+         WHEN 'normal' THEN 0 WHEN 'drift' THEN 1 WHEN 'attack' THEN 2 END AS phase_code
+FROM o
+"""
+
+
+def adaptive_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Re-run the self-adjusting alert threshold over the stored scores."""
+    return adaptive_threshold_frame(_scored(spark, root)).select(
+        "timestamp", "event_id", "anomaly_score", "threshold", "is_anomaly"
+    )
+
+
+ADAPTIVE_THRESHOLD_SQL = """
+WITH RECURSIVE s AS (
+  SELECT timestamp, event_id, anomaly_score, coalesce(anomaly_score, 0.0) AS sc,
+         row_number() OVER (ORDER BY timestamp, event_id NULLS FIRST) AS rn
+  FROM scored_events),
+r AS (
+  SELECT 0::BIGINT AS rn, 0.7::DOUBLE AS thr, []::INTEGER[] AS bits
+  UNION ALL
+  SELECT x.rn,
+         CASE WHEN len(x.bits2) >= 100 AND list_sum(x.bits2) / len(x.bits2) > 0.05 THEN least(0.95::DOUBLE, x.thr + 0.01::DOUBLE)
+              WHEN len(x.bits2) >= 100 AND list_sum(x.bits2) / len(x.bits2) < 0.001 THEN greatest(0.5::DOUBLE, x.thr - 0.01::DOUBLE)
+              ELSE x.thr END,
+         x.bits2
+  FROM (SELECT s.rn, r.thr,
+               list_append(CASE WHEN len(r.bits) >= 1000 THEN r.bits[2:] ELSE r.bits END,
+                           CAST(s.sc > r.thr AS INTEGER)) AS bits2
+        FROM r JOIN s ON s.rn = r.rn + 1) x)
+SELECT s.timestamp, s.event_id, s.anomaly_score, round(r.thr, 4) AS threshold, s.sc > r.thr AS is_anomaly
+FROM r JOIN s ON s.rn = r.rn
+"""
