@@ -3,7 +3,7 @@
 import pytest
 
 from support import assert_same_rows, duck
-from vigil.jobs import alerting, drift, history, ingest, metrics, models, routing, transactions
+from vigil.jobs import alerting, drift, history, ingest, metrics, models, routing, streams, transactions
 
 CASES = [
     (transactions.risky_transactions, transactions.RISKY_TRANSACTIONS_SQL),
@@ -55,6 +55,11 @@ CASES = [
     (ingest.write_scored_history, ingest.WRITE_SCORED_HISTORY_SQL),
     (ingest.publish_scored_events, ingest.PUBLISH_SCORED_EVENTS_SQL),
     (models.promote_model, models.PROMOTE_MODEL_SQL),
+    (streams.stream_alert_counts, alerting.ALERT_COUNTS_SQL),
+    (streams.stream_event_rates, streams.STREAM_EVENT_RATES_SQL),
+    (streams.stream_route_alerts, routing.ROUTE_ALERTS_SQL),
+    (streams.stream_retrain_triggers, routing.RETRAIN_TRIGGERS_FROM_DRIFT_SQL),
+    (streams.stream_decode_transactions, ingest.DECODE_RAW_TRANSACTIONS_SQL),
     (metrics.counter_rates, metrics.COUNTER_RATES_SQL),
     (metrics.process_restarts, metrics.PROCESS_RESTARTS_SQL),
     (metrics.flow_totals, metrics.FLOW_TOTALS_SQL),
