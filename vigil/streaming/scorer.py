@@ -1,0 +1,135 @@
+"""The online scorer as a stream: score, then learn, one event at a time.
+
+The model is global (one state for the whole stream), so each micro-batch is
+folded in event order by one task.  Its state (the half-space forest's
+reference and current blocks, the deviation model's running moments, the
+adaptive threshold and its recent flags, and the model version in force) is
+saved after every micro-batch under the batch id, in the shared checkpoint
+folder.  A batch loads the state saved by the batch before it, so a replayed
+batch gives the same answer and a restart continues with the threshold it
+had.  The model registry is re-read for every micro-batch, so a newly
+promoted version is tagged from the next event after its promotion time.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+
+from vigil.operators.hst import WINDOW, Forest, scale_features
+from vigil.operators.scoring import DEVIATION_WEIGHT, TREE_WEIGHT, ThresholdState
+from vigil.schemas import FEATURE_NAMES
+
+
+@dataclass
+class ScorerState:
+    """Everything the online scorer carries from one event to the next."""
+
+    reference: list = field(default_factory=list)  # previous complete window of scaled vectors
+    current: list = field(default_factory=list)  # window being filled
+    n: int = 0
+    mean: float = 0.0
+    m2: float = 0.0
+    threshold: ThresholdState = field(default_factory=ThresholdState)
+    version: int = 1
+
+
+def deviation(state: ScorerState, x: float) -> float:
+    """``min(1, |x - mean| / std / 10)`` against earlier amounts; 0 with under 2 or no variance."""
+    if state.n < 2:
+        return 0.0
+    var = state.m2 / (state.n - 1)
+    if var <= 0:
+        return 0.0
+    return min(1.0, abs(x - state.mean) / math.sqrt(var) / 10.0)
+
+
+def learn_amount(state: ScorerState, x: float) -> None:
+    state.n += 1
+    delta = x - state.mean
+    state.mean += delta / state.n
+    state.m2 += delta * (x - state.mean)
+
+
+def score_batch(pdf: pd.DataFrame, state: ScorerState, forest: Forest) -> tuple[pd.DataFrame, ScorerState]:
+    """Score rows (already in event order) and learn from each one after scoring it.
+
+    Tree scores only change when a window of rows completes, so they are
+    computed for whole stretches of rows at once; the deviation model and
+    the threshold are folded row by row.
+    """
+    rows = len(pdf)
+    vectors = np.vstack([np.asarray(v, dtype=float) for v in pdf["features"]]) if rows else np.zeros((0, 11))
+    scaled = scale_features(vectors)
+    tree = np.zeros(rows)
+    masses = forest.masses(np.asarray(state.reference)) if state.reference else None
+    i = 0
+    while i < rows:
+        take = min(forest.window - len(state.current), rows - i)
+        if masses is not None:
+            tree[i: i + take] = forest.score(scaled[i: i + take], masses)
+        state.current.extend(list(scaled[i: i + take]))
+        if len(state.current) == forest.window:
+            state.reference = state.current
+            state.current = []
+            masses = forest.masses(np.asarray(state.reference))
+        i += take
+    dev_scores, scores, thresholds, flags = [], [], [], []
+    for i in range(rows):
+        dev = deviation(state, float(vectors[i, 0]))
+        score = round(TREE_WEIGHT * float(tree[i]) + DEVIATION_WEIGHT * dev, 6)
+        thr, flag = state.threshold.step(score)
+        dev_scores.append(dev)
+        scores.append(score)
+        thresholds.append(round(thr, 4))
+        flags.append(flag)
+        learn_amount(state, float(vectors[i, 0]))
+    out = pdf.drop(columns=["features"]).copy()
+    out["tree_score"] = tree
+    out["deviation_score"] = dev_scores
+    out["anomaly_score"] = scores
+    out["threshold_used"] = thresholds
+    out["is_anomaly"] = flags
+    return out, state
+
+
+class StateStore:
+    """Scorer state saved per micro-batch id under a folder of the shared checkpoint.
+
+    Each save is a one-row Parquet file written through Spark, so any
+    file system the cluster shares works.  A replayed batch finds its state
+    already saved and leaves it as it is.
+    """
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _saved(self) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(self.folder).select("batch_id").collect()
+        except Exception:
+            return []
+        return sorted(int(r["batch_id"]) for r in rows)
+
+    def load_before(self, batch_id: int) -> ScorerState:
+        earlier = [i for i in self._saved() if i < batch_id]
+        if not earlier:
+            return ScorerState()
+        row = self.spark.read.parquet(self.folder).filter(f"batch_id = {max(earlier)}").first()
+        return pickle.loads(row["state"])
+
+    def save(self, batch_id: int, blob: bytes) -> None:
+        if batch_id in self._saved():
+            return
+        self.spark.createDataFrame([(int(batch_id), bytearray(blob))], "batch_id long, state binary").write.mode(
+            "append"
+        ).parquet(self.folder)
+
+
+def new_forest() -> Forest:
+    return Forest.build(len(FEATURE_NAMES), window=WINDOW)

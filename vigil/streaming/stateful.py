@@ -119,6 +119,7 @@ def enrich_stream(
     transactions: DataFrame,
     seconds: int = 60,
     retain_seconds: int = 7 * 3600,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Enrich a transaction stream in arrival order with per-user state.
 
@@ -127,6 +128,7 @@ def enrich_stream(
     (event time, amount) pairs, pruned to ``retain_seconds`` before the
     newest event time seen, which bounds how late a row may be and still
     see its whole window.  Means are exact decimals, as in the batch form.
+    Columns named in ``extra`` are passed through.
     """
     from vigil.operators.enrich import apply_defaults, valid_transactions
 
@@ -143,6 +145,7 @@ def enrich_stream(
         T.StructField("is_high_risk_merchant", T.IntegerType()),
         T.StructField("is_odd_hour", T.IntegerType()),
         T.StructField("risk_score_raw", T.DoubleType()),
+        *[fields[c] for c in extra],
     ])
     state_schema = T.StructType([T.StructField("history", T.BinaryType())])
     width = seconds * MICROS
@@ -173,7 +176,7 @@ def enrich_stream(
                 rec.event_id, rec.user_id, rec.event_time, amount, rec.merchant_category, int(rec.hour_of_day),
                 bool(rec.location_match), bool(rec.device_known), int(rec.transactions_last_hour), rec.received_at,
                 _round4(mean), round(std, 4), z, round(int(rec.transactions_last_hour) / 4.0, 4), high, odd,
-                float(risk),
+                float(risk), *[getattr(rec, c) for c in extra],
             ))
         newest = max(et for et, _ in hist)
         hist = [(et, a) for et, a in hist if et > newest - retain]
