@@ -16,7 +16,7 @@ from vigil.operators.features import with_feature_vector
 from vigil.operators.ordering import registry_intervals
 from vigil.plans.asof import range_lookup
 from vigil.schemas import ALERTS, DRIFT_EVENTS, SCORED_EVENTS, TXN_EVENTS, TXN_MESSAGES
-from vigil.session import fresh_folder
+from vigil.session import fresh_folder, ship_code
 from vigil.sources.messages import DECODED_COLUMNS, decode_transactions
 from vigil.sources.sinks import append_history, read_history_table
 from vigil.sources.tables import read_table
@@ -216,6 +216,7 @@ def stream_score_transactions(spark: SparkSession, root: str) -> DataFrame:
     saves the new state under the batch id.  Each query is stopped and
     restarted from its checkpoint.
     """
+    ship_code(spark)
     enriched_path = fresh_folder(spark, "stream-score-enriched")
     enrich_checkpoint = fresh_folder(spark, "stream-score-enrich-checkpoint")
 

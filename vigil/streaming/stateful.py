@@ -27,6 +27,7 @@ from vigil.operators import features as FX
 from vigil.operators.alerts import alert_record, flagged
 from vigil.operators.drift import FEATURE_ORDINAL, OTHER_ORDINAL, RETRAIN_COOLDOWN_SECONDS, Adwin, _ddm_kernel
 from vigil.schemas import ALERTS
+from vigil.session import ship_code
 
 NULL_USER = "<none>"
 
@@ -42,6 +43,7 @@ def route_alerts_stream(scored: DataFrame) -> DataFrame:
     order; within a batch each key's rows are sorted by (timestamp,
     event_id).  A suppressed row never extends the TTL.
     """
+    ship_code(scored.sparkSession)
     graded = (
         flagged(scored)
         .withColumn("severity", severity("anomaly_score"))
@@ -74,6 +76,7 @@ def route_alerts_stream(scored: DataFrame) -> DataFrame:
 
 def retrain_triggers_stream(drifts: DataFrame, cooldown_seconds: int = RETRAIN_COOLDOWN_SECONDS) -> DataFrame:
     """Retraining triggers from a drift stream with one cooldown kept across batches."""
+    ship_code(drifts.sparkSession)
     ordinal = F.lit(OTHER_ORDINAL)
     for name, i in reversed(list(FEATURE_ORDINAL.items())):
         ordinal = F.when(F.col("feature") == name, F.lit(i)).otherwise(ordinal)
@@ -130,6 +133,7 @@ def enrich_stream(
     see its whole window.  Means are exact decimals, as in the batch form.
     Columns named in ``extra`` are passed through.
     """
+    ship_code(transactions.sparkSession)
     from vigil.operators.enrich import apply_defaults, valid_transactions
 
     valid = apply_defaults(valid_transactions(transactions)).withColumn("t_us", F.unix_micros("event_time")).withColumn(
@@ -203,6 +207,7 @@ def detect_drift_stream(scored: DataFrame) -> DataFrame:
     Each detector is one key; its state (the pickled detector) is
     checkpointed, so a restart continues where it stopped.
     """
+    ship_code(scored.sparkSession)
     zscore = FX.restored_features()[1]
     err = (
         F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("int") != F.coalesce(F.col("anomaly_label"), F.lit(0))
