@@ -64,3 +64,56 @@ def get_boolean(v, key: str) -> Column:
 def get_string(v, key: str) -> Column:
     """The text of a string field exactly as sent; other JSON values give their JSON text."""
     return F.try_variant_get(col(v), _path(key), "string")
+
+
+_NUMERIC_KINDS = ("BIGINT", "DOUBLE", "STRING", "FLOAT", "INT", "SMALLINT", "TINYINT")
+
+
+def with_fields(df, variant_col: str, keys, kinds=("type", "num", "str"), prefix: str = "_vg_f_"):
+    """Extract each JSON field once into plain columns: its VARIANT type name
+    (``type``), its value cast to double (``num``) and to text (``str``).
+
+    Reading a field from a VARIANT is not cheap, and conditional expressions
+    are not de-duplicated by Spark, so the typed columns below are derived
+    from these extracted columns instead of reading the field again.
+    """
+    v = F.col(variant_col)
+    cols = {}
+    for k in keys:
+        if "type" in kinds:
+            cols[f"{prefix}{k}_type"] = F.schema_of_variant(F.try_variant_get(v, _path(k), "variant"))
+        if "num" in kinds:
+            cols[f"{prefix}{k}_num"] = F.try_variant_get(v, _path(k), "double")
+        if "str" in kinds:
+            cols[f"{prefix}{k}_str"] = F.try_variant_get(v, _path(k), "string")
+    return df.withColumns(cols)
+
+
+def field_double(key: str, prefix: str = "_vg_f_") -> Column:
+    """Finite double from a number, numeric string or boolean (1/0); else null."""
+    return finite_or_null(F.col(f"{prefix}{key}_num"))
+
+
+def field_number(key: str, prefix: str = "_vg_f_") -> Column:
+    """Finite double from a number or numeric string; booleans and other values give null."""
+    kind = F.col(f"{prefix}{key}_type")
+    numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
+    return F.when(numeric, finite_or_null(F.col(f"{prefix}{key}_num")))
+
+
+def field_integer(key: str, prefix: str = "_vg_f_") -> Column:
+    d = field_number(key, prefix)
+    return F.when(d == F.floor(d), d.cast("long"))
+
+
+def field_boolean(key: str, prefix: str = "_vg_f_") -> Column:
+    return lenient_boolean(F.col(f"{prefix}{key}_str"))
+
+
+def field_text(key: str, prefix: str = "_vg_f_") -> Column:
+    """The text of a string field exactly as sent; other JSON values give null."""
+    return F.when(F.col(f"{prefix}{key}_type") == "STRING", F.col(f"{prefix}{key}_str"))
+
+
+def drop_fields(df, prefix: str = "_vg_f_"):
+    return df.drop(*[c for c in df.columns if c.startswith(prefix)])
