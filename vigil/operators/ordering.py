@@ -103,7 +103,8 @@ def phase_changes(
     The phase before the first row is ``initial``.
     """
     numbered = with_position(df, time_col, list(order), name="_vg_pos", keys=list(keys))
-    prev = with_previous(numbered, list(keys), time_col, list(order), phase_col, "_vg_prev")
+    # the position breaks ties, so rows equal in every order column are seen in one order by both steps
+    prev = with_previous(numbered, list(keys), time_col, [*order, "_vg_pos"], phase_col, "_vg_prev")
     before = F.coalesce(F.col("_vg_prev"), F.lit(initial))
     changed = prev.filter(~F.col(phase_col).eqNullSafe(before))
     return changed.withColumn("event_number", (F.col("_vg_pos") - 1).cast("long")).drop("_vg_pos", "_vg_prev")
