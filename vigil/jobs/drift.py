@@ -16,7 +16,7 @@ from vigil.operators.drift import (
     merge_drifts,
     retrain_triggers,
 )
-from vigil.operators.features import restored_features
+from vigil.operators.features import restore_features
 from vigil.operators.ordering import phase_changes
 from vigil.plans.asof import range_lookup
 from vigil.plans.windows import null_safe_join
@@ -66,8 +66,8 @@ FROM r JOIN e ON e.rn = r.rn WHERE r.fired
 
 def adwin_drift(spark: SparkSession, root: str) -> DataFrame:
     """Data drifts in the mean of amount, amount z-score and anomaly score (one ADWIN each)."""
-    scored = read_table(spark, root, "scored_events")
-    inputs = data_drift_inputs(scored, restored_features()[1])
+    scored = restore_features(read_table(spark, root, "scored_events"))
+    inputs = data_drift_inputs(scored, F.col("features")[1])
     hits = adwin_detector(inputs, keys=["feature"])
     return hits.select(
         "timestamp", "event_id", F.lit("data").alias("drift_type"), "feature", F.lit("ADWIN").alias("detector")

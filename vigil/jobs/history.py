@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import floor_to_seconds
 from vigil.jobs.sqltext import clean_json, json_double, json_object_nonempty
-from vigil.operators.features import restored_features
+from vigil.operators.features import restore_features as restore_features_frame
 from vigil.operators.ordering import rolling_mean_rows
 from vigil.operators.scoring import adaptive_threshold as adaptive_threshold_frame
 from vigil.plans.topk import newest_rows
@@ -189,7 +189,7 @@ def score_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1000)
 
 def restore_features(spark: SparkSession, root: str) -> DataFrame:
     """The eleven model features of every stored scored event."""
-    return _scored(spark, root).select("timestamp", "event_id", restored_features().alias("features"))
+    return restore_features_frame(_scored(spark, root)).select("timestamp", "event_id", "features")
 
 
 _J = clean_json("features_json")
@@ -270,8 +270,8 @@ ORDER BY timestamp DESC, event_id DESC NULLS LAST LIMIT 200
 def challenger_moments(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean and sample variance of the amount feature over the training window."""
     window, _ = training_window_frame(_scored(spark, root))
-    amount = restored_features()[0]
-    return window.agg(
+    amount = F.col("features")[0]
+    return restore_features_frame(window).agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.avg(amount).alias("mean"),
         F.var_samp(amount).alias("variance"),

@@ -42,5 +42,27 @@ def restored_features(features_json="features_json", amount="amount") -> Column:
     return F.when(J.is_nonempty_object(v), from_json).otherwise(fallback)
 
 
-def restore_features(scored: DataFrame, name: str = "features") -> DataFrame:
-    return scored.withColumn(name, restored_features())
+def restore_features(
+    scored: DataFrame,
+    name: str = "features",
+    features_json: str = "features_json",
+    amount: str = "amount",
+) -> DataFrame:
+    """Add the restored feature vector, parsing the JSON once and reading each key once.
+
+    Same result as ``restored_features``; use this form on large tables, since
+    a column expression that reads many keys would repeat the reads inside
+    its conditional branches.
+    """
+    prefix = "_vg_r_"
+    staged = scored.withColumn("_vg_rv", J.parse_lenient(F.col(features_json)))
+    staged = staged.withColumn("_vg_rok", J.is_nonempty_object(F.col("_vg_rv")))
+    staged = J.with_fields(staged, "_vg_rv", FEATURE_NAMES, kinds=("num",), prefix=prefix)
+    from_json = F.array(*[F.coalesce(J.field_double(k, prefix), F.lit(0.0)) for k in FEATURE_NAMES])
+    stored_amount = finite_or(F.col(amount), 0.0)
+    fallback = F.array(*[
+        stored_amount if k == "amount" else F.lit(float(FALLBACK_FEATURES.get(k, 0.0)))
+        for k in FEATURE_NAMES
+    ])
+    out = staged.withColumn(name, F.when(F.col("_vg_rok"), from_json).otherwise(fallback))
+    return J.drop_fields(out, prefix).drop("_vg_rv", "_vg_rok")

@@ -208,7 +208,8 @@ def detect_drift_stream(scored: DataFrame) -> DataFrame:
     checkpointed, so a restart continues where it stopped.
     """
     ship_code(scored.sparkSession)
-    zscore = FX.restored_features()[1]
+    scored = FX.restore_features(scored)
+    zscore = F.col("features")[1]
     err = (
         F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("int") != F.coalesce(F.col("anomaly_label"), F.lit(0))
     ).cast("double")
