@@ -89,25 +89,38 @@ def with_fields(df, variant_col: str, keys, kinds=("type", "num", "str"), prefix
     return df.withColumns(cols)
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    The optimizer copies a projected expression into every place that uses
+    it, so an expression that names a VARIANT read several times would read
+    it several times; a lambda variable is evaluated once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _finite(x: Column) -> Column:
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
 def field_double(key: str, prefix: str = "_vg_f_") -> Column:
     """Finite double from a number, numeric string or boolean (1/0); else null."""
-    return finite_or_null(F.col(f"{prefix}{key}_num"))
+    return bind(F.col(f"{prefix}{key}_num"), _finite)
 
 
 def field_number(key: str, prefix: str = "_vg_f_") -> Column:
     """Finite double from a number or numeric string; booleans and other values give null."""
     kind = F.col(f"{prefix}{key}_type")
     numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
-    return F.when(numeric, finite_or_null(F.col(f"{prefix}{key}_num")))
+    return F.when(numeric, bind(F.col(f"{prefix}{key}_num"), _finite))
 
 
 def field_integer(key: str, prefix: str = "_vg_f_") -> Column:
-    d = field_number(key, prefix)
-    return F.when(d == F.floor(d), d.cast("long"))
+    return bind(field_number(key, prefix), lambda d: F.when(d == F.floor(d), d.cast("long")))
 
 
 def field_boolean(key: str, prefix: str = "_vg_f_") -> Column:
-    return lenient_boolean(F.col(f"{prefix}{key}_str"))
+    return bind(F.col(f"{prefix}{key}_str"), lenient_boolean)
 
 
 def field_text(key: str, prefix: str = "_vg_f_") -> Column:

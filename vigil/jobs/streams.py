@@ -38,6 +38,7 @@ def _windowed_counts(
     by: list[str],
     count_name: str,
     name: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Tumbling-window counts from a table stream, emitted once per window when it closes.
 
@@ -55,7 +56,7 @@ def _windowed_counts(
     control_schema = T.StructType([*schema.fields, T.StructField(HEARTBEAT, T.BooleanType())])
 
     def start():
-        data = stream_table(spark, root, table, schema).withColumn(HEARTBEAT, F.lit(False))
+        data = stream_table(spark, root, table, schema, max_files_per_trigger).withColumn(HEARTBEAT, F.lit(False))
         beats = spark.readStream.schema(control_schema).parquet(control)
         both = data.unionByName(beats)
         counted = (
@@ -90,19 +91,19 @@ def _windowed_counts(
     return spark.read.parquet(out)
 
 
-def stream_alert_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_alert_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-minute alert counts by severity, finalised once each window closes (10 min lateness)."""
     counts = _windowed_counts(spark, root, "alerts", ALERTS, "timestamp", 300, 600, ["severity"], "alerts",
-                              "alert-counts")
+                              "alert-counts", max_files_per_trigger)
     return counts.select(
         "window_start", "severity", "alerts", (F.col("alerts") / F.lit(300.0)).alias("rate_per_second")
     )
 
 
-def stream_event_rates(spark: SparkSession, root: str) -> DataFrame:
+def stream_event_rates(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-minute produced-event rates from the transaction stream (2 min lateness on arrival time)."""
     counts = _windowed_counts(spark, root, "txn_events", TXN_EVENTS, "received_at", 60, 120, [], "produced",
-                              "event-rates")
+                              "event-rates", max_files_per_trigger)
     return counts.select("window_start", "produced", (F.col("produced") / F.lit(60.0)).alias("produced_per_second"))
 
 
@@ -114,13 +115,14 @@ def _stateful_to_history(
     transform,
     time_col: str,
     name: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run ``transform`` over a table stream into an idempotent history sink, restart, read back."""
     target = fresh_folder(spark, f"{name}-history")
     checkpoint = fresh_folder(spark, f"{name}-checkpoint")
 
     def start():
-        source = stream_table(spark, root, table, schema)
+        source = stream_table(spark, root, table, schema, max_files_per_trigger)
         return (
             transform(source)
             .writeStream.foreachBatch(lambda df, batch_id: append_history(df, target, batch_id, time_col=time_col))
@@ -133,41 +135,45 @@ def _stateful_to_history(
     return back.drop("event_date") if back is not None else None
 
 
-def stream_route_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_route_alerts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts routed continuously from the scored stream, de-duplication state checkpointed."""
     out = _stateful_to_history(
-        spark, root, "scored_events", SCORED_EVENTS, stateful.route_alerts_stream, "timestamp", "stream-alerts"
+        spark, root, "scored_events", SCORED_EVENTS, stateful.route_alerts_stream, "timestamp", "stream-alerts",
+        max_files_per_trigger,
     )
     return out.select(*[f.name for f in ALERTS.fields]) if out is not None else spark.createDataFrame([], ALERTS)
 
 
-def stream_retrain_triggers(spark: SparkSession, root: str) -> DataFrame:
+def stream_retrain_triggers(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Retraining triggers raised continuously from the drift stream, cooldown checkpointed."""
     out = _stateful_to_history(
-        spark, root, "drift_events", DRIFT_EVENTS, stateful.retrain_triggers_stream, "timestamp", "stream-triggers"
+        spark, root, "drift_events", DRIFT_EVENTS, stateful.retrain_triggers_stream, "timestamp", "stream-triggers",
+        max_files_per_trigger,
     )
     schema = "timestamp timestamp, reason string, urgency string"
     return out.select("timestamp", "reason", "urgency") if out is not None else spark.createDataFrame([], schema)
 
 
-def stream_enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
+def stream_enrich_transactions(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Transactions enriched continuously in arrival order, per-user window state checkpointed."""
     out = _stateful_to_history(
-        spark, root, "txn_events", TXN_EVENTS, stateful.enrich_stream, "event_time", "stream-enrich"
+        spark, root, "txn_events", TXN_EVENTS, stateful.enrich_stream, "event_time", "stream-enrich",
+        max_files_per_trigger,
     )
     return out.select(*stateful.ENRICH_STREAM_COLUMNS)
 
 
-def stream_detect_drift(spark: SparkSession, root: str) -> DataFrame:
+def stream_detect_drift(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Data and concept drift detected continuously over the scored stream, detectors checkpointed."""
     out = _stateful_to_history(
-        spark, root, "scored_events", SCORED_EVENTS, stateful.detect_drift_stream, "timestamp", "stream-drift"
+        spark, root, "scored_events", SCORED_EVENTS, stateful.detect_drift_stream, "timestamp", "stream-drift",
+        max_files_per_trigger,
     )
     cols = [f.name for f in stateful.DRIFT_STREAM_SCHEMA.fields]
     return out.select(*cols) if out is not None else spark.createDataFrame([], stateful.DRIFT_STREAM_SCHEMA)
 
 
-def stream_decode_transactions(spark: SparkSession, root: str) -> DataFrame:
+def stream_decode_transactions(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw topic decoded continuously into typed rows and a quarantine, exactly once per batch."""
     typed = fresh_folder(spark, "stream-decoded")
     quarantine = fresh_folder(spark, "stream-quarantine")
@@ -179,7 +185,7 @@ def stream_decode_transactions(spark: SparkSession, root: str) -> DataFrame:
         append_history(bad, quarantine, batch_id, time_col="kafka_timestamp")
 
     def start():
-        source = stream_table(spark, root, "txn_messages", TXN_MESSAGES)
+        source = stream_table(spark, root, "txn_messages", TXN_MESSAGES, max_files_per_trigger)
         return source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
     run_until_drained(start)

@@ -3,10 +3,10 @@ message output.
 
 A history table is a folder of Parquet files partitioned by ``event_date``.
 Each append carries a batch id; a batch id that is already committed is not
-written again, so a replayed micro-batch adds no rows.  Each attempt writes
-into a new folder and is committed by a marker that names that folder, so a
-failed write is retried instead of losing the batch, and a partial attempt is
-never read.
+written again, so a replayed micro-batch adds no rows.  Each write attempt
+tags its rows with an attempt id and is committed by a marker naming that
+attempt, so a failed write is retried instead of losing the batch, and rows
+of an uncommitted attempt are never read.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "event_date", mode: str = "append") -> None:
@@ -42,8 +43,9 @@ def _local(path: str) -> str | None:
     return path
 
 
-def _committed(spark, path: str) -> dict[int, str]:
-    """Committed batch ids of a history table, each with the folder holding its rows."""
+def _committed(spark, path: str, with_schema: bool = False) -> dict:
+    """Committed batch ids of a history table, each with the folder holding its rows
+    (and, with ``with_schema``, the batch's schema as JSON)."""
     marker_dir = f"{path.rstrip('/')}/_batches"
     local = _local(marker_dir)
     if local is not None:
@@ -54,19 +56,23 @@ def _committed(spark, path: str) -> dict[int, str]:
             if name.endswith(".json") and not name.startswith("."):
                 with open(os.path.join(local, name)) as fh:
                     meta = json.load(fh)
-                out[int(meta["batch_id"])] = meta["folder"]
+                out[int(meta["batch_id"])] = (
+                    (meta["folder"], meta.get("schema"), meta.get("rows", 1)) if with_schema else meta["folder"]
+                )
         return out
     try:
-        rows = spark.read.json(marker_dir).select("batch_id", "folder").collect()
+        rows = spark.read.json(marker_dir).select("batch_id", "folder", "schema", "rows").collect()
     except Exception:
         return {}
-    return {int(r["batch_id"]): r["folder"] for r in rows}
+    return {int(r["batch_id"]): ((r["folder"], r["schema"], r["rows"]) if with_schema else r["folder"]) for r in rows}
 
 
-def _mark(spark, path: str, batch_id: int, folder: str, rows: int) -> None:
+def _mark(spark, path: str, batch_id: int, folder: str, rows: int, schema: str) -> None:
     marker_dir = f"{path.rstrip('/')}/_batches"
     local = _local(marker_dir)
-    payload = {"batch_id": int(batch_id), "folder": folder, "rows": int(rows), "committed_at": time.time()}
+    payload = {
+        "batch_id": int(batch_id), "folder": folder, "rows": int(rows), "schema": schema, "committed_at": time.time(),
+    }
     if local is not None:
         os.makedirs(local, exist_ok=True)
         tmp = os.path.join(local, f".{batch_id}.json.tmp")
@@ -77,6 +83,9 @@ def _mark(spark, path: str, batch_id: int, folder: str, rows: int) -> None:
         spark.createDataFrame([payload]).coalesce(1).write.mode("overwrite").json(f"{marker_dir}/{batch_id}.json")
 
 
+ATTEMPT_COL = "_attempt"
+
+
 def append_history(
     df: DataFrame,
     path: str,
@@ -86,29 +95,28 @@ def append_history(
 ) -> bool:
     """Append ``df`` to the history table at ``path`` exactly once per ``batch_id``.
 
-    Rows get ``event_date``, the UTC date of ``time_col``.  Returns False when
-    the batch was already committed (a replay).  Each attempt writes into its
-    own new folder, partitioned by ``event_date``; the commit marker, written
-    last, names the folder that holds the batch.  A failed attempt is
-    retried into a fresh folder and its partial output is never read.
+    Rows get ``event_date``, the UTC date of ``time_col``, and the id of the
+    write attempt that produced them; the table is partitioned by
+    ``event_date``.  The commit marker, written after the rows, names the
+    attempt that holds the batch, and readers keep only committed attempts.
+    Returns False when the batch was already committed (a replay).  A failed
+    attempt is retried under a new id and its partial rows are never read.
     """
     spark = df.sparkSession
     if int(batch_id) in _committed(spark, path):
         return False
-    staged = df.withColumn("event_date", F.to_date(F.col(time_col)))
     last_error = None
     for attempt in range(retries):
-        folder = f"batch={int(batch_id)}-{uuid.uuid4().hex[:8]}"
-        target = f"{path.rstrip('/')}/{folder}"
+        attempt_id = f"{int(batch_id)}-{uuid.uuid4().hex[:8]}"
+        staged = df.withColumn("event_date", F.to_date(F.col(time_col))).withColumn(ATTEMPT_COL, F.lit(attempt_id))
         try:
             (
                 staged.repartition("event_date")
-                .write.mode("errorifexists")
+                .write.mode("append")
                 .partitionBy("event_date")
-                .parquet(target)
+                .parquet(path)
             )
-            rows = spark.read.parquet(target).count()
-            _mark(spark, path, batch_id, folder, rows)
+            _mark(spark, path, batch_id, attempt_id, -1, staged.schema.json())
             return True
         except Exception as exc:
             last_error = exc
@@ -117,12 +125,14 @@ def append_history(
 
 
 def read_history_table(spark, path: str) -> DataFrame:
-    """Read back a history table written by ``append_history``: committed batches only."""
-    committed = _committed(spark, path)
+    """Read back a history table written by ``append_history``: committed attempts only."""
+    committed = _committed(spark, path, with_schema=True)
     if not committed:
         return None
-    folders = [f"{path.rstrip('/')}/{committed[b]}" for b in sorted(committed)]
-    return spark.read.parquet(*folders)
+    schema = StructType.fromJson(json.loads(committed[max(committed)][1]))
+    attempts = [committed[b][0] for b in sorted(committed)]
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.filter(F.col(ATTEMPT_COL).isin(attempts)).drop(ATTEMPT_COL)
 
 
 def to_json_messages(df: DataFrame, time_cols=("timestamp",)) -> DataFrame:
