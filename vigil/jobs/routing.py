@@ -147,8 +147,9 @@ def standin_alert_backfill(spark: SparkSession, root: str) -> DataFrame:
     Enrich, add the global deviation score, blend, flag above 0.7, grade and
     de-duplicate per (user, severity) in transaction order.
     """
-    enriched = enrich(read_table(spark, root, "txn_events"))
-    dev = deviation_score(enriched, "amount", "event_time", TXN_ORDER)
+    raw = read_table(spark, root, "txn_events")
+    shift = raw.agg(F.avg(F.nanvl("amount", F.lit(0.0)))).first()[0] or 0.0
+    dev = deviation_score(enrich(raw), "amount", "event_time", TXN_ORDER, shift=shift)
     score = round_half_away(
         F.least(
             F.lit(1.0),

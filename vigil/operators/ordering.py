@@ -148,15 +148,20 @@ def deviation_score(
     keys: Sequence[str] = (),
     name: str = "deviation_score",
     bucket_seconds: int = 3600,
+    shift: float | None = None,
 ) -> DataFrame:
     """``min(1, |x - mean| / std / 10)`` against all earlier rows of the key.
 
     Mean and sample standard deviation come from running sums of the value
     shifted by its overall mean, which keeps the variance accurate.  The
     score is 0 with fewer than two earlier rows or when every earlier value
-    is equal (checked exactly with a running minimum and maximum).
+    is equal (checked exactly with a running minimum and maximum).  ``shift``
+    only conditions the sums (any value near the mean will do); when it is
+    not given, the mean of ``df`` is computed, which runs ``df``'s plan once
+    more, so callers with a costly ``df`` pass one from a cheap scan.
     """
-    shift = df.agg(F.avg(value_col).alias("c")).first()["c"] or 0.0
+    if shift is None:
+        shift = df.agg(F.avg(value_col).alias("c")).first()["c"] or 0.0
     x = F.col(value_col) - F.lit(float(shift))
     pre = keyed_prefix(
         df,
