@@ -21,6 +21,7 @@ def test_risk_distribution_matches_sql(spark, sf_odd):
 
 
 def _one_user(spark, rows):
+    # transactions of one made-up user: (seconds since the epoch, amount)
     data = [
         (f"e{i}", 1, float(t), float(a), 12, 1, "grocery", True, True, 1, 1.0, "normal", False, 0, 0, i, None)
         for i, (t, a) in enumerate(rows)

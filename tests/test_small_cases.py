@@ -62,6 +62,7 @@ def test_adaptive_threshold_operator_keeps_order(spark):
 
 
 def _alerts(spark, rows):
+    # alerts made up for the test: (seconds after T0, user, severity)
     data = [(at(t), f"a{i}", user, 0.5, sev, 1.0, "normal", None) for i, (t, user, sev) in enumerate(rows)]
     return spark.createDataFrame(data, ALERTS)
 
@@ -140,6 +141,7 @@ def test_identical_vectors_score_zero():
 
 
 def _txn(spark, amounts):
+    # one made-up user with one transaction per second and the given amounts
     data = [(f"e{i}", 1, 1_772_409_600.0 + i, float(a), 12, 1, "grocery", True, True, 1, None, "normal", False, 0, 0, i,
              None) for i, a in enumerate(amounts)]
     return spark.createDataFrame(data, TXN_EVENTS).withColumn(

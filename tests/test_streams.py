@@ -61,3 +61,13 @@ def test_decode_over_micro_batches(spark, split_root):
         streams.stream_decode_transactions(spark, split_root, max_files_per_trigger=1),
         ingest.decode_raw_transactions(spark, split_root).toPandas(),
     )
+
+
+def test_drift_detection_over_micro_batches(spark, split_root):
+    from vigil.jobs import drift
+
+    batch = drift.adwin_drift(spark, split_root).unionByName(drift.ddm_error_drift(spark, split_root))
+    assert_same_rows(
+        streams.stream_detect_drift(spark, split_root, max_files_per_trigger=1),
+        batch.toPandas(),
+    )

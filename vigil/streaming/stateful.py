@@ -10,6 +10,7 @@ by batch id stay exactly once.
 
 from __future__ import annotations
 
+import bisect
 import pickle
 from collections.abc import Iterator
 from decimal import Decimal
@@ -128,7 +129,8 @@ def enrich_stream(
 
     A row's window holds the user's rows that arrived no later than it with
     event time in ``(t - seconds, t]``.  The state keeps each user's recent
-    (event time, amount) pairs, pruned to ``retain_seconds`` before the
+    (event time, amount) pairs sorted by event time, so a row's window is
+    found by binary search; it is pruned to ``retain_seconds`` before the
     newest event time seen, which bounds how late a row may be and still
     see its whole window.  Means are exact decimals, as in the batch form.
     Columns named in ``extra`` are passed through.
@@ -158,16 +160,21 @@ def enrich_stream(
     def fold(key, batches, state: GroupState):
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values(["arrival_us", "kafka_partition", "kafka_offset"], kind="mergesort")
-        hist: list[tuple[int, str]] = pickle.loads(state.get[0]) if state.exists else []
+        # the user's history, kept sorted by event time: parallel lists of times and amounts (as text)
+        times, amounts = pickle.loads(state.get[0]) if state.exists else ([], [])
         out = []
         for rec in pdf.itertuples(index=False):
             t = int(rec.t_us)
             amount = float(rec.amount)
-            hist.append((t, repr(amount)))
-            window = [Decimal(a) for (et, a) in hist if t - width < et <= t]
+            at = bisect.bisect_right(times, t)
+            times.insert(at, t)
+            amounts.insert(at, repr(amount))
+            lo = bisect.bisect_right(times, t - width)
+            hi = bisect.bisect_right(times, t)
+            window = [Decimal(a) for a in amounts[lo:hi]]
             n = len(window)
             mean = sum(window) / n
-            values = np.array([float(a) for a in window])
+            values = np.array([float(a) for a in amounts[lo:hi]])
             std = float(values.std(ddof=1)) if n > 1 else 0.0
             if std <= 1.0:
                 z = _round4(Decimal(repr(amount)) - mean)
@@ -182,9 +189,8 @@ def enrich_stream(
                 _round4(mean), round(std, 4), z, round(int(rec.transactions_last_hour) / 4.0, 4), high, odd,
                 float(risk), *[getattr(rec, c) for c in extra],
             ))
-        newest = max(et for et, _ in hist)
-        hist = [(et, a) for et, a in hist if et > newest - retain]
-        state.update((pickle.dumps(hist),))
+        keep_from = bisect.bisect_right(times, times[-1] - retain) if times else 0
+        state.update((pickle.dumps((times[keep_from:], amounts[keep_from:])),))
         yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
     return valid.groupBy("user_id").applyInPandasWithState(
