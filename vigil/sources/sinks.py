@@ -24,11 +24,13 @@ from pyspark.sql.types import StructType
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "event_date", mode: str = "append") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col``.
 
-    Rows are clustered by the partition column first so that each task writes
-    few files per date instead of one per date per task.
+    There is no shuffle by date: a date column has few values, so one task
+    per date would make each day one task.  Each task sorts its own rows by
+    the partition column instead, so it keeps one file open at a time and
+    writes at most one file per date it holds.
     """
     (
-        df.repartition(partition_col)
+        df.sortWithinPartitions(partition_col)
         .write.mode(mode)
         .partitionBy(partition_col)
         .parquet(path)
@@ -111,7 +113,7 @@ def append_history(
         staged = df.withColumn("event_date", F.to_date(F.col(time_col))).withColumn(ATTEMPT_COL, F.lit(attempt_id))
         try:
             (
-                staged.repartition("event_date")
+                staged.sortWithinPartitions("event_date")
                 .write.mode("append")
                 .partitionBy("event_date")
                 .parquet(path)
