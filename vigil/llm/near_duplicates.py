@@ -141,7 +141,8 @@ def near_duplicate_rows(rows: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = marked.groupBy("content").agg(F.min("row").alias("row"))
     pairs = stored(_candidates(marked.join(first.select("row"), "row")), "candidates")
     wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    whole = stored(texts.join(wanted, "row"), "texts")
+    # Candidates and copies grow with the corpus, so both joins with texts shuffle at any size.
+    whole = stored(texts.join(wanted.hint("merge"), "row"), "texts")
     links = (pairs.join(whole.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
              .join(whole.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
              .mapInPandas(_verified, "a long, b long, similarity double"))
@@ -166,4 +167,4 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", similarity: float
     whole = numbered(docs, row)
     rows = whole.select(F.col(row).alias("row"), F.col(text).alias("text"))
     spare = near_duplicate_rows(rows, similarity).where("row <> root").select(F.col("row").alias(row))
-    return whole.join(spare, row, "left_anti").select(*docs.columns)
+    return whole.join(spare.hint("merge"), row, "left_anti").select(*docs.columns)
