@@ -103,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
         raise ValueError("training needs documents of both labels")
     order = np.lexsort((bags["share"].map(lambda s: float(s[0])), bags["bucket"].map(len)))
     bags = bags.iloc[order]  # the same order, whichever task was first
-    return fit(list(zip(bags["bucket"], bags["share"])), bags["label"].to_numpy())
+    return fit([(np.asarray(b), np.asarray(s)) for b, s in zip(bags["bucket"], bags["share"])], bags["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text") -> DataFrame:

@@ -94,6 +94,8 @@ def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for k in range(ROWS):
                 band = mix(band * np.uint64(31) + marks[:, :, k])
             some = np.bincount(owner, minlength=n) > 0
+            if not some.any():
+                continue
             yield pd.DataFrame({
                 "row": frame["row"].to_numpy()[part][some], "content": frame["content"].to_numpy()[part][some],
                 "bands": list(band.view(np.int64)[some])})
