@@ -46,8 +46,8 @@ def round_half_away(c, places: int) -> Column:
 
 
 def epoch_seconds_to_timestamp(c) -> Column:
-    """Epoch seconds (a double) to a timestamp, rounded to the microsecond."""
-    return F.timestamp_micros(F.round(col(c) * F.lit(float(MICROS))).cast("long"))
+    """Epoch seconds (a double) to a timestamp, rounded to the microsecond; null beyond the range of a timestamp."""
+    return F.timestamp_micros(F.round(col(c) * F.lit(float(MICROS))).try_cast("long"))
 
 
 def micros(c) -> Column:

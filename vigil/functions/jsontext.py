@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import col, finite_or_null, lenient_boolean
 
-# A bare NaN or (-)Infinity token used as a value; replaced by JSON null.
-_NON_FINITE_TOKEN = r"([:\[,]\s*)(?:-?Infinity|NaN)(?=\s*[,}\]])"
+# Up to the next bare NaN or (-)Infinity, whole strings are skipped, so text inside quotes stays as sent.
+_NON_FINITE_TOKEN = r'''\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|(?!-?Infinity|NaN)[NI-])*+)(?:-?Infinity|NaN)'''
 
 
 def parse_lenient(text) -> Column:
-    """Parse JSON text into a VARIANT; invalid text gives null."""
+    """Parse JSON text into a VARIANT; bare NaN and Infinity count as null, invalid text gives null."""
     cleaned = F.regexp_replace(col(text), _NON_FINITE_TOKEN, "$1null")
-    return F.try_parse_json(cleaned)
+    return F.coalesce(F.try_parse_json(col(text)), F.try_parse_json(cleaned))
 
 
 def is_object(v) -> Column:
@@ -116,7 +116,9 @@ def field_number(key: str, prefix: str = "_vg_f_") -> Column:
 
 
 def field_integer(key: str, prefix: str = "_vg_f_") -> Column:
-    return bind(field_number(key, prefix), lambda d: F.when(d == F.floor(d), d.cast("long")))
+    """An integer from an integral number or numeric string, read from its text so that no digit is lost."""
+    exact = F.when(field_number(key, prefix).isNotNull(), F.col(f"{prefix}{key}_str").try_cast("long"))
+    return F.coalesce(exact.try_cast("long"), bind(field_number(key, prefix), lambda d: F.when(d == F.floor(d), d.try_cast("long"))))
 
 
 def field_boolean(key: str, prefix: str = "_vg_f_") -> Column:

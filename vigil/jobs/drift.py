@@ -20,6 +20,7 @@ from vigil.operators.features import restore_features
 from vigil.operators.ordering import phase_changes
 from vigil.plans.asof import range_lookup
 from vigil.plans.windows import null_safe_join
+from vigil.session import checkpoint_root
 from vigil.sources.tables import read_table
 
 SCORED_ORDER = ["timestamp", "event_id"]
@@ -186,9 +187,14 @@ def detect_drift(spark: SparkSession, root: str) -> DataFrame:
     whether it raised a retraining trigger under the shared cooldown."""
     data = adwin_drift(spark, root)
     concept = ddm_error_drift(spark, root)
-    drifts = data.unionByName(concept)
-    triggers = retrain_triggers(drifts).select("timestamp", F.lit(True).alias("triggered_retrain")).distinct()
-    return drifts.join(triggers, "timestamp", "left").select(
+    checkpoint_root(spark)
+    drifts = data.unionByName(concept).checkpoint()
+    triggers = retrain_triggers(drifts).select("timestamp", F.col("reason").alias("drift_type"), F.lit(1).alias("place"))
+    triggers = triggers.distinct().withColumn("triggered_retrain", F.lit(True))
+    # Of several drifts of one type at one time, the first raised the trigger.
+    same = Window.partitionBy("timestamp", "drift_type").orderBy("event_id", "feature", "detector")
+    placed = drifts.withColumn("place", F.row_number().over(same))
+    return placed.join(triggers, ["timestamp", "drift_type", "place"], "left").select(
         "timestamp", "event_id", "drift_type", "feature", "detector",
         F.coalesce(F.col("triggered_retrain"), F.lit(False)).alias("triggered_retrain"),
     )

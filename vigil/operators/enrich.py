@@ -28,7 +28,7 @@ def valid_transactions(df: DataFrame) -> DataFrame:
     """
     return df.filter(F.col("user_id").isNotNull() & is_finite("ingestion_timestamp")).withColumn(
         "event_time", epoch_seconds_to_timestamp("ingestion_timestamp")
-    )
+    ).filter(F.col("event_time").isNotNull())
 
 
 def rejected_transactions(df: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def rejected_transactions(df: DataFrame) -> DataFrame:
         F.when(F.col("user_id").isNull(), F.lit("missing user_id"))
         .otherwise(F.lit("missing or non-finite ingestion_timestamp"))
     )
-    return df.filter(~(F.col("user_id").isNotNull() & is_finite("ingestion_timestamp"))).withColumn(
+    timed = is_finite("ingestion_timestamp") & epoch_seconds_to_timestamp("ingestion_timestamp").isNotNull()
+    return df.filter(~(F.col("user_id").isNotNull() & timed)).withColumn(
         "reason", reason
     )
 

@@ -20,7 +20,7 @@ from vigil.plans.windows import keyed_prefix, rolling_rows_sum, trailing_frame,
 # The producer's assumed average amount of a user with no history.
 PRIOR_MEAN = 150.0
 # Decimal type for exact sums of money amounts.
-AMOUNT_DECIMAL = "decimal(30,6)"
+AMOUNT_DECIMAL = "decimal(38,12)"
 
 
 def user_prior_mean(
@@ -45,7 +45,7 @@ def user_prior_mean(
         count_name="_vg_n",
         bucket_seconds=bucket_seconds,
     )
-    mean = (F.col("_vg_sum") / F.col("_vg_n")).cast("double")
+    mean = F.col("_vg_sum").cast("double") / F.col("_vg_n")
     return (
         pre.withColumn("user_mean_before", F.when(F.col("_vg_n") > 0, mean).otherwise(F.lit(prior)))
         .withColumn(

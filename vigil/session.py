@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="vigil-checkpoints-")
     sc.setCheckpointDir(configured)
     current = sc.getCheckpointDir() or configured
@@ -78,29 +81,19 @@ def ship_code(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Operators that run pandas kernels on executors need ``vigil`` there too.
-    The package is zipped once per SparkContext into the shared checkpoint
-    folder and added with ``addPyFile``, the same as ``--py-files``.
+    The package is zipped once per SparkContext on the driver, and
+    ``addPyFile`` sends it to the executors, the same as ``--py-files``.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
-    import io
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="vigil-code-"), "vigil.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    target = fresh_folder(spark, "code")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    zip_path = os.path.join(local, "vigil.zip")
-    if "://" in local:
-        raise RuntimeError("shipping code needs a checkpoint folder mounted on the driver")
-    with open(zip_path, "wb") as fh:
-        fh.write(buffer.getvalue())
     sc.addPyFile(zip_path)
     _SHIPPED.add(id(sc))

@@ -12,10 +12,10 @@ of an uncommitted attempt are never read.
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,52 +37,29 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "event_date
     )
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+MARKER_SCHEMA = "batch_id long, folder string, rows long, schema string, committed_at double"
+
+
+def read_if_exists(spark, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if there is no such folder.  Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _committed(spark, path: str, with_schema: bool = False) -> dict:
-    """Committed batch ids of a history table, each with the folder holding its rows
+    """Committed batch ids of a history table, each with the attempt holding its rows
     (and, with ``with_schema``, the batch's schema as JSON)."""
-    marker_dir = f"{path.rstrip('/')}/_batches"
-    local = _local(marker_dir)
-    if local is not None:
-        if not os.path.isdir(local):
-            return {}
-        out = {}
-        for name in os.listdir(local):
-            if name.endswith(".json") and not name.startswith("."):
-                with open(os.path.join(local, name)) as fh:
-                    meta = json.load(fh)
-                out[int(meta["batch_id"])] = (
-                    (meta["folder"], meta.get("schema"), meta.get("rows", 1)) if with_schema else meta["folder"]
-                )
-        return out
-    try:
-        rows = spark.read.json(marker_dir).select("batch_id", "folder", "schema", "rows").collect()
-    except Exception:
-        return {}
-    return {int(r["batch_id"]): ((r["folder"], r["schema"], r["rows"]) if with_schema else r["folder"]) for r in rows}
+    rows = read_if_exists(spark, f"{path.rstrip('/')}/_batches", MARKER_SCHEMA).orderBy("committed_at").collect()
+    return {r["batch_id"]: ((r["folder"], r["schema"], r["rows"]) if with_schema else r["folder"]) for r in rows}
 
 
 def _mark(spark, path: str, batch_id: int, folder: str, rows: int, schema: str) -> None:
-    marker_dir = f"{path.rstrip('/')}/_batches"
-    local = _local(marker_dir)
-    payload = {
-        "batch_id": int(batch_id), "folder": folder, "rows": int(rows), "schema": schema, "committed_at": time.time(),
-    }
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-        tmp = os.path.join(local, f".{batch_id}.json.tmp")
-        with open(tmp, "w") as fh:
-            json.dump(payload, fh)
-        os.replace(tmp, os.path.join(local, f"{batch_id}.json"))
-    else:
-        spark.createDataFrame([payload]).coalesce(1).write.mode("overwrite").json(f"{marker_dir}/{batch_id}.json")
+    marker = (int(batch_id), folder, int(rows), schema, time.time())
+    spark.createDataFrame([marker], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_batches")
 
 
 ATTEMPT_COL = "_attempt"

@@ -23,6 +23,7 @@ import pandas as pd
 from vigil.operators.hst import WINDOW, Forest, scale_features
 from vigil.operators.scoring import DEVIATION_WEIGHT, TREE_WEIGHT, ThresholdState
 from vigil.schemas import FEATURE_NAMES
+from vigil.sources.sinks import read_if_exists
 
 
 @dataclass
@@ -110,10 +111,7 @@ class StateStore:
         self.folder = folder.rstrip("/")
 
     def _saved(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(self.folder).select("batch_id").collect()
-        except Exception:
-            return []
+        rows = read_if_exists(self.spark, self.folder, "batch_id long, state binary").select("batch_id").collect()
         return sorted(int(r["batch_id"]) for r in rows)
 
     def load_before(self, batch_id: int) -> ScorerState:

@@ -122,17 +122,17 @@ def _round4(x: Decimal) -> float:
 def enrich_stream(
     transactions: DataFrame,
     seconds: int = 60,
-    retain_seconds: int = 7 * 3600,
+    bucket_seconds: int = 3600,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Enrich a transaction stream in arrival order with per-user state.
 
     A row's window holds the user's rows that arrived no later than it with
-    event time in ``(t - seconds, t]``.  The state keeps each user's recent
-    (event time, amount) pairs sorted by event time, so a row's window is
-    found by binary search; it is pruned to ``retain_seconds`` before the
-    newest event time seen, which bounds how late a row may be and still
-    see its whole window.  Means are exact decimals, as in the batch form.
+    event time in ``(t - seconds, t]``.  A state holds one user's
+    (event time, amount) pairs of one time bucket, sorted by event time, so a
+    row's window is found by binary search.  Rows near the end of a bucket are
+    copied into the next one, so however late a row comes, it sees its whole
+    window, and no state grows with a user's history.  Means are exact decimals, as in the batch form.
     Columns named in ``extra`` are passed through.
     """
     ship_code(transactions.sparkSession)
@@ -155,7 +155,11 @@ def enrich_stream(
     ])
     state_schema = T.StructType([T.StructField("history", T.BinaryType())])
     width = seconds * MICROS
-    retain = retain_seconds * MICROS
+    bucket = bucket_seconds * MICROS
+    own = F.floor(F.col("t_us") / bucket)
+    following = F.floor((F.col("t_us") + width) / bucket)
+    placed = valid.withColumn("bucket", F.explode(F.array_distinct(F.array(own, following)))).withColumn(
+        "at_home", F.col("bucket") == own)
 
     def fold(key, batches, state: GroupState):
         pdf = pd.concat(list(batches), ignore_index=True)
@@ -171,6 +175,8 @@ def enrich_stream(
             amounts.insert(at, repr(amount))
             lo = bisect.bisect_right(times, t - width)
             hi = bisect.bisect_right(times, t)
+            if not rec.at_home:
+                continue
             window = [Decimal(a) for a in amounts[lo:hi]]
             n = len(window)
             mean = sum(window) / n
@@ -189,11 +195,10 @@ def enrich_stream(
                 _round4(mean), round(std, 4), z, round(int(rec.transactions_last_hour) / 4.0, 4), high, odd,
                 float(risk), *[getattr(rec, c) for c in extra],
             ))
-        keep_from = bisect.bisect_right(times, times[-1] - retain) if times else 0
-        state.update((pickle.dumps((times[keep_from:], amounts[keep_from:])),))
+        state.update((pickle.dumps((times, amounts)),))
         yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
-    return valid.groupBy("user_id").applyInPandasWithState(
+    return placed.groupBy("user_id", "bucket").applyInPandasWithState(
         fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
 
