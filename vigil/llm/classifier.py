@@ -56,7 +56,7 @@ def _bags(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in frame["text"]:
             ids = np.concatenate([own[a[0]:b[0]] for own, a, b in features([text])])
             bucket, count = np.unique(ids, return_counts=True)
-            rows.append((bucket, (count / len(ids))))
+            rows.append((bucket.astype(np.uint16).tobytes(), (count / len(ids)).astype(np.float32).tobytes()))
         yield pd.DataFrame({"label": frame["label"], "bucket": [r[0] for r in rows], "share": [r[1] for r in rows]})
 
 
@@ -98,12 +98,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
               .agg(F.min(label).cast("int").alias("label")).orderBy(F.xxhash64("key"), "key").limit(sample))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     bags = rows.join(F.broadcast(chosen), "key").select("label", "text").mapInPandas(
-        _bags, "label int, bucket array<int>, share array<double>").toPandas()
+        _bags, "label int, bucket binary, share binary").toPandas()
     if bags["label"].nunique() < 2:
         raise ValueError("training needs documents of both labels")
-    order = np.lexsort((bags["share"].map(lambda s: float(s[0])), bags["bucket"].map(len)))
-    bags = bags.iloc[order]  # the same order, whichever task was first
-    return fit([(np.asarray(b), np.asarray(s)) for b, s in zip(bags["bucket"], bags["share"])], bags["label"].to_numpy())
+    rows = sorted(zip(map(bytes, bags["bucket"]), map(bytes, bags["share"]), bags["label"]))  # whichever task was first
+    return fit([(np.frombuffer(b, np.uint16), np.frombuffer(s, np.float32)) for b, s, _ in rows],
+               np.array([label for *_, label in rows]))
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text") -> DataFrame:
