@@ -14,8 +14,10 @@ similarity of two documents is their probability Jaccard index.
 
 Equal texts are one text up to the last step.  In a bucket of up to
 ``PAIRED`` different texts all pairs are compared.  In a larger one, each text
-is compared with the hub, the member with the most company over all bands,
-and that is the text that the others were edited from.
+is first compared with the hub, the member with the most company over all
+bands, and that is the text that the others were edited from.  Texts that this
+leaves outside the bucket's main class are then held against all its members,
+in blocks: signatures first, and whole texts where enough registers agree.
 
 Defined results: a text that is null or has no word is alone in its class.
 Repeated rows, and rows without a key, are documents of their own with equal
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.components import components
@@ -40,6 +42,10 @@ WIDTH = 5
 BANDS = 24
 ROWS = 6
 PAIRED = 16
+#: Texts of one bucket that are held against each other in one group.
+BLOCK = 2000
+#: Registers agree as often as texts are alike, give or take three standard deviations of 144 draws.
+SLACK = 0.1
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, n: int, registers: int) -> np.ndarray:
@@ -89,7 +95,8 @@ def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in blocks([len(t) for t in texts], 2_000_000):
             hashes, owner = shingle_hashes(texts[part], WIDTH)
             n = len(texts[part])
-            marks = signatures(hashes, owner, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+            registers = signatures(hashes, owner, n, BANDS * ROWS)
+            marks = registers.reshape(n, BANDS, ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
             for k in range(ROWS):
                 band = mix(band * np.uint64(31) + marks[:, :, k])
@@ -98,7 +105,8 @@ def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             yield pd.DataFrame({
                 "row": frame["row"].to_numpy()[part][some], "content": frame["content"].to_numpy()[part][some],
-                "bands": list(band.view(np.int64)[some])})
+                "bands": list(band.view(np.int64)[some]),
+                "marks": [m.tobytes() for m in registers.astype(np.uint8)[some]]})
 
 
 def _verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,21 +122,73 @@ def _verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": frame["a"], "b": frame["b"], "similarity": value})
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of rows to compare, from the bands of different texts."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Rows that share a band with another text, with the number of texts in it."""
     entries = texts.select("row", F.explode("bands").alias("band"))
-    sizes = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(entries.join(sizes, "band"), "buckets")
-    small = shared.where(F.col("n") <= PAIRED)
+    return entries.join(entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs of rows to compare: all of a small bucket, and each row with the hub of a large one."""
+    small = buckets.where(F.col("n") <= PAIRED)
     pairs = small.select("band", F.col("row").alias("a")).join(
         small.select("band", F.col("row").alias("b")), "band").where("a > b").select("a", "b")
-    large = shared.where(F.col("n") > PAIRED)
-    company = shared.groupBy("row").agg(F.sum("n").alias("company"))
+    large = buckets.where(F.col("n") > PAIRED)
+    company = buckets.groupBy("row").agg(F.sum("n").alias("company"))
     hubs = large.join(company, "row").groupBy("band").agg(
         F.max(F.struct("company", (-F.col("row")).alias("least"))).alias("hub"))
     spokes = large.join(hubs, "band").select(F.col("row").alias("a"), (-F.col("hub.least")).alias("b"))
-    return pairs.unionByName(spokes.where("a <> b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return _ordered(pairs.unionByName(spokes))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _across_classes(buckets: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of rows in large buckets that are in different classes, but have similar signatures."""
+    large = buckets.where(F.col("n") > PAIRED).join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
+    main = large.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(
+        F.max(F.struct("size", "root")).alias("main"))
+    mixed = large.join(main, "band").withColumn("outside", F.col("n") - F.col("main.size")).where("outside > 0").join(
+        texts.select("row", "marks"), "row")
+
+    def parts(size: str) -> Column:
+        return F.ceil(F.col(size) / BLOCK)
+
+    def own(size: str) -> Column:
+        return F.pmod(F.xxhash64("row"), parts(size))
+
+    def each(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts(size) - 1))
+
+    row = ("band", "row", "root", "marks")
+    members = mixed.select(*row, F.lit(False).alias("asks"), own("n").alias("x"), each("outside").alias("y"))
+    outside = mixed.where(F.col("root") != F.col("main.root")).select(
+        *row, F.lit(True).alias("asks"), own("outside").alias("y"), each("n").alias("x"))
+
+    def alike(block: pd.DataFrame) -> pd.DataFrame:
+        marks = np.frombuffer(b"".join(block["marks"]), np.uint8).reshape(len(block), -1)
+        row, root, asks = (block[c].to_numpy() for c in ("row", "root", "asks"))
+        row_of, root_of, marks_of = row[~asks], root[~asks], marks[~asks]
+        found = [(row[i], row_of[(root_of != root[i]) & ((marks_of == marks[i]).mean(axis=1) >= similarity - SLACK)])
+                 for i in np.flatnonzero(asks)]
+        return pd.DataFrame({"a": np.repeat([a for a, _ in found], [len(b) for _, b in found]).astype(np.int64),
+                             "b": np.concatenate([b for _, b in found] or [row[:0]])})
+
+    return _ordered(members.unionByName(outside).groupBy("band", "x", "y").applyInPandas(alike, "a long, b long"))
+
+
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose whole texts are similar enough."""
+    pairs = stored(pairs, "candidates")
+    wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    # Candidates and copies grow with the corpus, so both joins with texts shuffle at any size.
+    whole = stored(texts.join(wanted.hint("merge"), "row"), "texts")
+    return stored(pairs.join(whole.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
+                  .join(whole.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
+                  .mapInPandas(_verified, "a long, b long, similarity double")
+                  .where(F.col("similarity") >= similarity).select("a", "b"), "similar")
 
 
 def near_duplicate_rows(rows: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -139,16 +199,14 @@ def near_duplicate_rows(rows: DataFrame, similarity: float = 0.8) -> DataFrame:
     ship_code(rows.sparkSession)
     texts = rows.where(F.col("text").isNotNull())
     marked = stored(texts.select("row", F.md5("text").alias("content"), "text").mapInPandas(
-        _band_rows, "row long, content string, bands array<long>"), "bands")
+        _band_rows, "row long, content string, bands array<long>, marks binary"), "bands")
     first = marked.groupBy("content").agg(F.min("row").alias("row"))
-    pairs = stored(_candidates(marked.join(first.select("row"), "row")), "candidates")
-    wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    # Candidates and copies grow with the corpus, so both joins with texts shuffle at any size.
-    whole = stored(texts.join(wanted.hint("merge"), "row"), "texts")
-    links = (pairs.join(whole.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(whole.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
-             .mapInPandas(_verified, "a long, b long, similarity double"))
-    roots = components(links.where(F.col("similarity") >= similarity).select("a", "b"))
+    different = marked.join(first.select("row"), "row")
+    buckets = stored(_buckets(different), "buckets")
+    roots = components(_links(_candidates(buckets), texts, similarity))
+    missed = _links(_across_classes(buckets, different, roots, similarity), texts, similarity)
+    if not missed.isEmpty():
+        roots = components(roots.select(F.col("row").alias("a"), F.col("root").alias("b")).unionByName(missed))
     of_text = first.join(roots, "row", "left").select("content", F.coalesce("root", "row").alias("root"))
     return marked.select("row", "content").join(of_text, "content").select("row", "root")
 
