@@ -16,8 +16,9 @@ Equal texts are one text up to the last step.  In a bucket of up to
 ``PAIRED`` different texts all pairs are compared.  In a larger one, each text
 is first compared with the hub, the member with the most company over all
 bands, and that is the text that the others were edited from.  Texts that this
-leaves outside the bucket's main class are then held against all its members,
-in blocks: signatures first, and whole texts where enough registers agree.
+leaves outside the bucket's main class are then held against all texts that
+meet this class in a bucket, in blocks: signatures first, and whole texts where
+enough registers agree.
 
 Defined results: a text that is null or has no word is alone in its class.
 Repeated rows, and rows without a key, are documents of their own with equal
@@ -42,8 +43,8 @@ WIDTH = 5
 BANDS = 24
 ROWS = 6
 PAIRED = 16
-#: Texts of one bucket that are held against each other in one group.
-BLOCK = 2000
+#: Texts, and characters of texts, on each side of a block.
+BLOCK, BLOCK_CHARS = 250, 2_000_000
 #: Registers agree as often as texts are alike, give or take three standard deviations of 144 draws.
 SLACK = 0.1
 
@@ -145,38 +146,44 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _across_classes(buckets: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of rows in large buckets that are in different classes, but have similar signatures."""
+def _links_across(buckets: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links between different classes that meet in a large bucket: columns ``a`` and ``b``."""
     large = buckets.where(F.col("n") > PAIRED).join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
     main = large.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(
-        F.max(F.struct("size", "root")).alias("main"))
-    mixed = large.join(main, "band").withColumn("outside", F.col("n") - F.col("main.size")).where("outside > 0").join(
-        texts.select("row", "marks"), "row")
+        F.sum("size").alias("all"), F.max(F.struct("size", "root")).alias("main"))
+    mixed = main.where(F.col("main.size") < F.col("all")).select("band", F.col("main.root").alias("main"))
+    met = stored(large.join(mixed, "band").select("main", "row", "root").distinct().join(texts, "row"), "meetings")
+    outside = F.col("root") != F.col("main")
 
-    def parts(size: str) -> Column:
-        return F.ceil(F.col(size) / BLOCK)
+    def parts(rows: Column) -> Column:
+        size = F.when(rows, F.length("text"))
+        return F.ceil(F.greatest(F.count(size) / BLOCK, F.sum(size) / BLOCK_CHARS))
 
-    def own(size: str) -> Column:
-        return F.pmod(F.xxhash64("row"), parts(size))
+    blocks_of = met.join(met.groupBy("main").agg(parts(F.lit(True)).alias("xs"), parts(outside).alias("ys")), "main")
+    row = ("main", "row", "root", "marks", "text")
 
-    def each(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), parts(size) - 1))
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("row"), F.col(n))
 
-    row = ("band", "row", "root", "marks")
-    members = mixed.select(*row, F.lit(False).alias("asks"), own("n").alias("x"), each("outside").alias("y"))
-    outside = mixed.where(F.col("root") != F.col("main.root")).select(
-        *row, F.lit(True).alias("asks"), own("outside").alias("y"), each("n").alias("x"))
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
-    def alike(block: pd.DataFrame) -> pd.DataFrame:
+    members = blocks_of.select(*row, F.lit(False).alias("asks"), own("xs").alias("x"), each("ys").alias("y"))
+    asking = blocks_of.where(outside).select(*row, F.lit(True).alias("asks"), each("xs").alias("x"), own("ys").alias("y"))
+
+    def linked(block: pd.DataFrame) -> pd.DataFrame:
         marks = np.frombuffer(b"".join(block["marks"]), np.uint8).reshape(len(block), -1)
         row, root, asks = (block[c].to_numpy() for c in ("row", "root", "asks"))
-        row_of, root_of, marks_of = row[~asks], root[~asks], marks[~asks]
-        found = [(row[i], row_of[(root_of != root[i]) & ((marks_of == marks[i]).mean(axis=1) >= similarity - SLACK)])
-                 for i in np.flatnonzero(asks)]
-        return pd.DataFrame({"a": np.repeat([a for a, _ in found], [len(b) for _, b in found]).astype(np.int64),
-                             "b": np.concatenate([b for _, b in found] or [row[:0]])})
+        hashes, owner = shingle_hashes(block["text"].tolist(), WIDTH)
+        sets = np.split(hashes, np.searchsorted(owner, np.arange(1, len(block))))
+        found = []
+        for i in np.flatnonzero(asks):
+            near = ~asks & (root != root[i]) & ((marks == marks[i]).mean(axis=1) >= similarity - SLACK)
+            found += [(row[i], row[j]) for j in np.flatnonzero(near)
+                      if probability_jaccard(sets[i], sets[j]) >= similarity]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    return _ordered(members.unionByName(outside).groupBy("band", "x", "y").applyInPandas(alike, "a long, b long"))
+    return members.unionByName(asking).groupBy("main", "x", "y").applyInPandas(linked, "a long, b long")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -204,7 +211,8 @@ def near_duplicate_rows(rows: DataFrame, similarity: float = 0.8) -> DataFrame:
     different = marked.join(first.select("row"), "row")
     buckets = stored(_buckets(different), "buckets")
     roots = components(_links(_candidates(buckets), texts, similarity))
-    missed = _links(_across_classes(buckets, different, roots, similarity), texts, similarity)
+    signed = different.select("row", "marks").join(texts, "row")
+    missed = stored(_links_across(buckets, signed, roots, similarity), "missed")
     if not missed.isEmpty():
         roots = components(roots.select(F.col("row").alias("a"), F.col("root").alias("b")).unionByName(missed))
     of_text = first.join(roots, "row", "left").select("content", F.coalesce("root", "row").alias("root"))
