@@ -25,8 +25,8 @@ from vigil.llm.tables import free_name, numbered
 
 #: Slots in a period, if there are no more sources than a tenth of it.
 PERIOD = 1000
-#: Rows that are numbered by one task.
-GROUP_ROWS = 1 << 17
+#: Rows are numbered in groups of ``GROUP_ROWS``, or in larger ones where that would make more than ``GROUPS``.
+GROUP_ROWS, GROUPS = 1 << 10, 1 << 16
 
 
 def pfair_period(shares: list[int]) -> list[int]:
@@ -88,11 +88,12 @@ def mixture(docs: DataFrame, source: str = "source", weights: dict[str | None, f
 
     #: The schedule ends with the slot in which the last source gives its last rows.
     last = max((place(i, (sizes[s] - 1) // block_rows) for i, s in enumerate(names)), default=-1)
+    group_rows = max(GROUP_ROWS, sum(sizes.values()) // GROUPS)
     turns = []
     for i, s in enumerate(names):
         full, rest = divmod(last + 1, len(period))
         blocks = full * shares[i] + sum(slot < rest for slot in slots[i])
-        turns.append((s, sizes[s], blocks * block_rows, slots[i], -(-sizes[s] // GROUP_ROWS)))
+        turns.append((s, sizes[s], blocks * block_rows, slots[i], -(-sizes[s] // group_rows)))
     own, size, given, slot, groups, group, rank, before, turn, row, number = free_name(
         docs, "own", "size", "given", "slots", "groups", "group", "rank", "before", "turn", "row", "number")
     plan = F.broadcast(spark.createDataFrame(
