@@ -3,7 +3,7 @@
 import pytest
 
 from support import assert_same_rows, duck
-from vigil.jobs import alerting, drift, history, ingest, metrics, models, routing, streams, transactions
+from vigil.jobs import alerting, drift, history, ingest, metrics, models, review, routing, streams, transactions
 
 CASES = [
     (transactions.risky_transactions, transactions.RISKY_TRANSACTIONS_SQL),
@@ -55,6 +55,9 @@ CASES = [
     (ingest.write_scored_history, ingest.WRITE_SCORED_HISTORY_SQL),
     (ingest.publish_scored_events, ingest.PUBLISH_SCORED_EVENTS_SQL),
     (models.promote_model, models.PROMOTE_MODEL_SQL),
+    (review.keyed_adaptive_threshold, review.KEYED_ADAPTIVE_THRESHOLD_SQL),
+    (review.threshold_tradeoff, review.THRESHOLD_TRADEOFF_SQL),
+    (review.serving_skew, review.SERVING_SKEW_SQL),
     (streams.stream_alert_counts, alerting.ALERT_COUNTS_SQL),
     (streams.stream_event_rates, streams.STREAM_EVENT_RATES_SQL),
     (streams.stream_route_alerts, routing.ROUTE_ALERTS_SQL),

@@ -193,9 +193,8 @@ def restore_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 _J = clean_json("features_json")
-RESTORE_FEATURES_SQL = f"""
-WITH s AS (SELECT timestamp, event_id, amount, {_J} AS j FROM scored_events)
-SELECT timestamp, event_id,
+#: The feature vector of a row with a stored ``amount`` and its features ``j``.
+RESTORED_VECTOR_SQL = f"""
   CASE WHEN {json_object_nonempty('j')} THEN
     [{', '.join(f"coalesce({json_double('j', k)}, 0.0)" for k in FEATURE_NAMES)}]
   ELSE
@@ -203,8 +202,10 @@ SELECT timestamp, event_id,
         "CASE WHEN isfinite(amount) THEN amount ELSE 0.0 END" if k == "amount"
         else {"location_match": "0.5", "device_known": "0.5", "hour_of_day": "12.0", "day_of_week": "3.0"}.get(k, "0.0")
         for k in FEATURE_NAMES)}]
-  END AS features
-FROM s
+  END"""
+RESTORE_FEATURES_SQL = f"""
+WITH s AS (SELECT timestamp, event_id, amount, {_J} AS j FROM scored_events)
+SELECT timestamp, event_id, {RESTORED_VECTOR_SQL} AS features FROM s
 """
 
 

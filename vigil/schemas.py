@@ -92,6 +92,11 @@ METRIC_SAMPLES = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+ACCOUNT_SEGMENTS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("segment", T.StringType()),
+])
+
 TABLES = {
     "txn_events": TXN_EVENTS,
     "txn_messages": TXN_MESSAGES,
@@ -101,6 +106,7 @@ TABLES = {
     "retrain_triggers": RETRAIN_TRIGGERS,
     "model_versions": MODEL_VERSIONS,
     "metric_samples": METRIC_SAMPLES,
+    "account_segments": ACCOUNT_SEGMENTS,
 }
 
 # The eleven model features, in the order the scorer consumes them.
@@ -118,6 +124,15 @@ FEATURE_NAMES = [
     "day_of_week",
 ]
 
+STORED_MODELS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("amount_count", T.LongType()),
+    T.StructField("amount_mean", T.DoubleType()),
+    T.StructField("amount_variance", T.DoubleType()),
+    T.StructField("reference_block", T.ArrayType(T.StructType([T.StructField(n, T.DoubleType()) for n in FEATURE_NAMES]))),
+])
+TABLES["stored_models"] = STORED_MODELS
+
 # The six explanatory features packed into an alert record.
 ALERT_FEATURE_NAMES = [
     "amount_zscore",
