@@ -15,7 +15,10 @@ from vigil.operators import alerts as A
 from vigil.operators.drift import retrain_triggers
 from vigil.operators.enrich import enrich
 from vigil.operators.ordering import deviation_score
+from vigil.operators.router import notify, route_batch
 from vigil.schemas import ALERT_COLUMNS, ALERT_FEATURE_NAMES
+from vigil.session import fresh_folder
+from vigil.sources.sinks import read_history_table
 from vigil.sources.tables import read_table
 
 TTL_SQL = "CASE severity WHEN 'LOW' THEN 600 WHEN 'MEDIUM' THEN 300 WHEN 'HIGH' THEN 120 WHEN 'CRITICAL' THEN 60 ELSE 600 END"
@@ -60,9 +63,15 @@ DEDUP_ALERTS_SQL = ttl_chain_sql(
 ) + f"SELECT {', '.join(ALERT_COLUMNS)} FROM kept"
 
 
-def route_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The alert-router job over the scored history: graded, de-duplicated alert records."""
-    return A.route_alerts(read_table(spark, root, "scored_events"))
+def route_alerts(spark: SparkSession, root: str, send=None, minimum: str = "HIGH") -> DataFrame:
+    """The alert-router job over the scored history: graded, de-duplicated alert records.
+
+    Fired alerts are appended to a history table, which is the result, and
+    those at or above ``minimum`` are notified through ``send``.
+    """
+    folder = fresh_folder(spark, "alert-router")
+    route_batch(read_table(spark, root, "scored_events"), folder, send=send, minimum=minimum)
+    return read_history_table(spark, f"{folder}/alerts").select(*ALERT_COLUMNS)
 
 
 _FLAGGED_SQL = f"SELECT *, {SEVERITY_SQL} AS severity FROM scored_events WHERE coalesce(is_anomaly, false)"
@@ -95,11 +104,12 @@ def deliver_notifications(spark: SparkSession, root: str, send=None, minimum: st
     """Notify routed alerts at or above the minimum severity; record each delivery.
 
     The registered job has no webhook configured, so every alert is logged;
-    pass ``send`` to deliver through a real or stub endpoint.
+    pass ``send`` to deliver through a real or stub endpoint.  The result is
+    the stored status table, so reading it again sends nothing.
     """
-    routed = A.route_alerts(read_table(spark, root, "scored_events"))
-    status = A.deliver_notifications(routed, send=send, minimum=minimum)
-    return status.select("event_id", "severity", "text", "status")
+    folder = fresh_folder(spark, "notifications")
+    notify(A.route_alerts(read_table(spark, root, "scored_events")), folder, 0, send, minimum)
+    return read_history_table(spark, f"{folder}/deliveries").select("event_id", "severity", "text", "status")
 
 
 DELIVER_NOTIFICATIONS_SQL = ttl_chain_sql(

@@ -103,9 +103,11 @@ def append_history(
     raise RuntimeError(f"append of batch {batch_id} to {path} failed after {retries} attempts") from last_error
 
 
-def read_history_table(spark, path: str) -> DataFrame:
-    """Read back a history table written by ``append_history``: committed attempts only."""
+def read_history_table(spark, path: str, batch_id: int | None = None) -> DataFrame:
+    """Read back a history table written by ``append_history``: committed attempts only, of one batch if it is given."""
     committed = _committed(spark, path, with_schema=True)
+    if batch_id is not None:
+        committed = {b: held for b, held in committed.items() if b == batch_id}
     if not committed:
         return None
     schema = StructType.fromJson(json.loads(committed[max(committed)][1]))
