@@ -71,3 +71,17 @@ def test_drift_detection_over_micro_batches(spark, split_root):
         streams.stream_detect_drift(spark, split_root, max_files_per_trigger=1),
         batch.toPandas(),
     )
+
+
+def test_streamed_alerts_are_notified_once(spark, split_root, tmp_path):
+    calls = str(tmp_path / "calls")
+
+    def send(text: str, key: str, timeout: float) -> bool:
+        with open(calls, "a") as log:
+            log.write(key + "\n")
+        return True
+
+    alerts = streams.stream_route_alerts(spark, split_root, max_files_per_trigger=1, send=send)
+    loud = alerts.where("severity IN ('HIGH', 'CRITICAL')").count()
+    with open(calls) as log:
+        assert len(log.readlines()) == loud > 0

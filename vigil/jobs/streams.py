@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from vigil.operators.features import with_feature_vector
 from vigil.operators.ordering import registry_intervals
 from vigil.plans.asof import range_lookup
+from vigil.operators.router import notify
 from vigil.schemas import ALERTS, DRIFT_EVENTS, SCORED_EVENTS, TXN_EVENTS, TXN_MESSAGES
 from vigil.session import fresh_folder, ship_code
 from vigil.sources.messages import DECODED_COLUMNS, decode_transactions
@@ -116,16 +117,25 @@ def _stateful_to_history(
     time_col: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    then=None,
 ) -> DataFrame:
-    """Run ``transform`` over a table stream into an idempotent history sink, restart, read back."""
+    """Run ``transform`` over a table stream into an idempotent history sink, restart, read back.
+
+    ``then`` is called with the stored rows of each batch and its id.
+    """
     target = fresh_folder(spark, f"{name}-history")
     checkpoint = fresh_folder(spark, f"{name}-checkpoint")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_history(batch, target, batch_id, time_col=time_col)
+        if then is not None:
+            then(read_history_table(batch.sparkSession, target, batch_id), batch_id)
+
     def start():
         source = stream_table(spark, root, table, schema, max_files_per_trigger)
         return (
             transform(source)
-            .writeStream.foreachBatch(lambda df, batch_id: append_history(df, target, batch_id, time_col=time_col))
+            .writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
         )
 
@@ -135,11 +145,16 @@ def _stateful_to_history(
     return back.drop("event_date") if back is not None else None
 
 
-def stream_route_alerts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Alerts routed continuously from the scored stream, de-duplication state checkpointed."""
+def stream_route_alerts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None, send=None,
+                        minimum: str = "HIGH") -> DataFrame:
+    """Alerts routed continuously from the scored stream, de-duplication state checkpointed.
+
+    Each batch's alerts are stored, then those at or above ``minimum`` are notified through ``send``.
+    """
+    folder = fresh_folder(spark, "stream-notifications")
     out = _stateful_to_history(
         spark, root, "scored_events", SCORED_EVENTS, stateful.route_alerts_stream, "timestamp", "stream-alerts",
-        max_files_per_trigger,
+        max_files_per_trigger, lambda alerts, batch_id: notify(alerts, folder, batch_id, send, minimum),
     )
     return out.select(*[f.name for f in ALERTS.fields]) if out is not None else spark.createDataFrame([], ALERTS)
 
