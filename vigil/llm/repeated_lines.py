@@ -1,19 +1,19 @@
-"""Remove runs of lines that stood in an earlier document, by winnowing.
+"""Remove runs of lines that stood in an earlier document, found by fingerprints.
 
-Pairs of following lines are hashed, and of every two neighbouring hashes the
-smaller one is kept as a fingerprint.  Two texts that share three lines in a
-row therefore share a fingerprint.  Each occurrence of a fingerprint is joined
-with the first one only.  The two documents are then compared line by line at
-that distance, so a match grows both ways as far as it reaches.  Runs of two
-or more equal lines are deleted from the later place.
+Every pair of following lines is hashed to a fingerprint.  Thinning them out, by
+keeping only the smaller one of neighbouring fingerprints, would lose runs of two.
+So would fingerprints of single lines, since the first place of a line need not
+be that of the pair.  Both lines of a pair are deleted wherever the pair
+is not at its first place; a longer run is all of its pairs.  A line of 50 words
+or more is a run of its own.
 
 Lines are compared without the spaces around them; lines without a word are
 never deleted and do not interrupt a run.  The first place is the smallest row
 number, then the smallest line.
 
 Defined results: null texts stay null and empty ones empty.  The second of two
-repeated rows loses all its lines if it has two or more.  Other columns pass
-through; existing columns ``n_lines`` and ``n_removed`` are replaced.
+repeated rows loses all its lines if it has two or more, or a long one.  Other
+columns pass through; existing columns ``n_lines`` and ``n_removed`` are replaced.
 """
 
 from __future__ import annotations
@@ -23,23 +23,27 @@ from pyspark.sql import functions as F
 
 from vigil.llm.tables import free_name, numbered, stored
 
-RUN = 2
+#: Words that make a single line a run.
+LONG = 50
 
 
 def _lines(text: Column) -> Column:
-    """Hash and number of every line with a word."""
-    every = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        F.xxhash64(F.btrim(line, F.lit(" \t\r\f\x0b"))).alias("hash"), i.alias("line"), (F.btrim(line, F.lit(" \t\r\f\x0b")) != "").alias("full")))
-    return F.filter(every, lambda x: x["full"])
+    """Hash, number and length class of every line with a word."""
+    def line_of(line: Column, i: Column) -> Column:
+        bare = F.btrim(line, F.lit(" \t\r\f\x0b"))
+        long = (F.length(bare) >= 2 * LONG - 1) & (F.size(F.split(bare, r"\s+")) >= LONG)
+        return F.struct(F.xxhash64(bare).alias("hash"), i.alias("line"), (bare != "").alias("full"), long.alias("long"))
 
+    return F.filter(F.transform(F.split(text, "\n"), line_of), lambda x: x["full"])
 
-def _fingerprints(hashes: Column) -> Column:
-    """Place and hash of the smaller one of every two neighbouring pairs of lines."""
-    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.struct(
-        F.xxhash64(h, F.get(hashes, i + 1)).alias("mark"), i.alias("at")))
-    chosen = F.transform(F.array(pairs), lambda p: F.filter(p, lambda x, i: (
-        (x["mark"] <= F.get(p, i + 1)["mark"]) | (x["mark"] < F.get(p, i - 1)["mark"]) | (F.size(p) == 1))))
-    return F.get(chosen, F.lit(0))
+
+def _fingerprints(lines: Column) -> Column:
+    """Hash, first and last line of every pair of following lines and of every long line."""
+    pairs = F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), lambda x, i: F.struct(
+        F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]).alias("mark"), x["line"].alias("at"), F.get(lines, i + 1)["line"].alias("last")))
+    single = F.transform(F.filter(lines, lambda x: x["long"]), lambda x: F.struct(
+        F.xxhash64(x["hash"]).alias("mark"), x["line"].alias("at"), x["line"].alias("last")))
+    return F.concat(pairs, single)
 
 
 def repeated_line_numbers(rows: DataFrame) -> DataFrame:
@@ -47,20 +51,11 @@ def repeated_line_numbers(rows: DataFrame) -> DataFrame:
 
     ``rows`` has a unique ``row`` and a ``text``.
     """
-    lines = stored(rows.where(F.col("text").isNotNull()).select("row", _lines(F.col("text")).alias("lines")).select(
-        "row", F.col("lines.hash").alias("hashes"), F.col("lines.line").alias("numbers")).where(F.size("hashes") >= RUN), "lines")
-    marks = lines.select("row", F.explode(_fingerprints(F.col("hashes"))).alias("m")).select("m.mark", "row", "m.at")
+    lines = rows.where(F.col("text").isNotNull()).select("row", _lines(F.col("text")).alias("lines"))
+    marks = stored(lines.select("row", F.explode(_fingerprints(F.col("lines"))).alias("m")).select("m.mark", "row", "m.at", "m.last"), "lines")
     first = marks.groupBy("mark").agg(F.min(F.struct("row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = marks.join(first, "mark").where(F.struct("row", "at") > F.col("first"))
-    matched = later.select("row", F.col("first.row").alias("source"), (F.col("at") - F.col("first.at")).alias("ahead")).distinct()
-
-    both = matched.join(lines, "row").join(
-        lines.select(F.col("row").alias("source"), F.col("hashes").alias("theirs")), "source")
-    own, ahead = F.col("hashes"), F.col("ahead")
-    equal = F.transform(own, lambda h, i: F.when(i >= ahead, F.get("theirs", i - ahead) == h))
-    run = F.transform(F.array(equal), lambda e: F.filter(F.transform(e, lambda x, i: F.when(
-        x & (F.get(e, i - 1) | F.get(e, i + 1)), F.get("numbers", i))), lambda x: x.isNotNull()))
-    found = both.select("row", F.explode(F.get(run, F.lit(0))).alias("line"))
+    found = later.select("row", F.explode(F.array("at", "last")).alias("line"))
     return found.groupBy("row").agg(F.collect_set("line").alias("lines"))
 
 
