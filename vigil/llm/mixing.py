@@ -3,8 +3,8 @@
 Each source offers blocks of rows.  Block k of a source with weight w may start
 at slot k / w, rounded down, and must be placed by (k + 1) / w, rounded up.
 Placing the released block with the earliest deadline keeps every source within
-one block of its target share at every slot.  Weights are whole shares of a
-period, so one period is scheduled and repeats over the whole table.
+one block of its target share at every slot.  The whole table is scheduled, with
+weights in shares so fine that small sources are not lifted.
 
 No document is left out: the schedule runs until each source has given all its
 rows, and smaller sources start again from their first row (the next epoch).
@@ -17,33 +17,39 @@ empty schedule.
 from __future__ import annotations
 
 import heapq
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.tables import free_name, numbered
 
-#: Slots in a period, if there are no more sources than a tenth of it.
-PERIOD = 1000
+#: Weights are rounded to whole shares of this. Over a billion slots, that moves a source by a thousandth of a block.
+PERIOD = 1 << 40
 #: Rows are numbered in groups of ``GROUP_ROWS``, or in larger ones where that would make more than ``GROUPS``.
 GROUP_ROWS, GROUPS = 1 << 10, 1 << 16
 
 
-def pfair_period(shares: list[int]) -> list[int]:
-    """The source of each slot of one period of ``sum(shares)`` slots."""
+def pfair_period(shares: list[int], blocks: list[int] | None = None) -> array:
+    """The source of each slot, until each source has given its ``blocks``; by default, one period of ``sum(shares)`` slots."""
     period = sum(shares)
+    left = list(shares if blocks is None else blocks)
+    unfinished = sum(n > 0 for n in left)
     waiting = [(0, i, 0) for i, share in enumerate(shares) if share]
     heapq.heapify(waiting)
     ready: list[tuple[int, int, int]] = []
-    out = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    out = array("i")
+    while unfinished:
+        while waiting and waiting[0][0] <= len(out):
             _, i, k = heapq.heappop(waiting)
             heapq.heappush(ready, (-(-(k + 1) * period // shares[i]), i, k))
         _, i, k = heapq.heappop(ready)
         out.append(i)
-        if k + 1 < shares[i]:
-            heapq.heappush(waiting, ((k + 1) * period // shares[i], i, k + 1))
+        left[i] -= 1
+        unfinished -= left[i] == 0
+        heapq.heappush(waiting, ((k + 1) * period // shares[i], i, k + 1))
     return out
 
 
@@ -69,7 +75,7 @@ def mixture(docs: DataFrame, source: str = "source", weights: dict[str | None, f
     none and are an error.  Without it, weights follow the sources' sizes to the power
     1 - ``evenness``, which lifts small sources a little.  Rows are put in a
     random order within their source.  ``docs`` must give the same rows at
-    each read.  The number of sources must fit the driver.
+    each read.  The driver holds the sources and one number for each block.
     """
     spark = docs.sparkSession
     sizes = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}
@@ -77,41 +83,31 @@ def mixture(docs: DataFrame, source: str = "source", weights: dict[str | None, f
     if weights is not None and (missing := [s for s in names if not weights.get(s)]):
         raise ValueError(f"no target weight for {missing[:5]}")
     wanted = [weights[s] if weights is not None else sizes[s] ** (1 - evenness) for s in names]
-    shares = whole_shares(wanted, max(PERIOD, 10 * len(names))) if names else []
-    period = pfair_period(shares)
-    slots: list[list[int]] = [[] for _ in names]
-    for slot, i in enumerate(period):
-        slots[i].append(slot)
-
-    def place(i: int, block: int) -> int:
-        return block // shares[i] * len(period) + slots[i][block % shares[i]]
-
     #: The schedule ends with the slot in which the last source gives its last rows.
-    last = max((place(i, (sizes[s] - 1) // block_rows) for i, s in enumerate(names)), default=-1)
+    order = np.array(pfair_period(whole_shares(wanted, PERIOD) if names else [], [-(-sizes[s] // block_rows) for s in names]), np.int64)
+    blocks = np.bincount(order, minlength=len(names))
     group_rows = max(GROUP_ROWS, sum(sizes.values()) // GROUPS)
-    turns = []
-    for i, s in enumerate(names):
-        full, rest = divmod(last + 1, len(period))
-        blocks = full * shares[i] + sum(slot < rest for slot in slots[i])
-        turns.append((s, sizes[s], blocks * block_rows, slots[i], -(-sizes[s] // group_rows)))
-    own, size, given, slot, groups, group, rank, before, turn, row, number = free_name(
-        docs, "own", "size", "given", "slots", "groups", "group", "rank", "before", "turn", "row", "number")
-    plan = F.broadcast(spark.createDataFrame(
-        turns, f"{own} string, {size} long, {given} long, {slot} array<int>, {groups} int"))
+    turns = [(s, i, sizes[s], int(blocks[i]) * block_rows, -(-sizes[s] // group_rows)) for i, s in enumerate(names)]
+    own, which, size, given, groups, group, rank, before, turn, row, number = free_name(
+        docs, "own", "which", "size", "given", "groups", "group", "rank", "before", "turn", "row", "number")
+    plan = F.broadcast(spark.createDataFrame(turns, f"{own} string, {which} long, {size} long, {given} long, {groups} int"))
+    slots = np.argsort(order, kind="stable")
+    placed = spark.createDataFrame(pa.table({
+        "source": order[slots], "block": np.arange(len(order)) - np.repeat(np.cumsum(blocks) - blocks, blocks), "slot": slots}))
 
     joined = numbered(docs, row).join(plan, F.col(source).eqNullSafe(F.col(own)))
     dealt = joined.withColumn(group, F.pmod(F.xxhash64(row), F.col(groups)))
     counts = dealt.groupBy(F.col(own).alias("s"), F.col(group).alias("g")).agg(F.count("*").alias("n"))
     earlier = counts.withColumn(before, F.sum("n").over(Window.partitionBy("s").orderBy("g")) - F.col("n")).drop("n")
-    ranked = dealt.select(row, own, group, size, given, slot, F.row_number().over(
+    ranked = dealt.select(row, own, group, which, size, given, F.row_number().over(
         Window.partitionBy(own, group).orderBy(F.xxhash64(F.lit(1), row), row)).alias(rank))
     ranked = ranked.join(F.broadcast(earlier), F.col(own).eqNullSafe(F.col("s")) & (F.col(group) == F.col("g")))
     number_in_source = F.col(before) + F.col(rank) - 1
-    turns_of_row = ranked.select(row, size, slot, F.explode(
+    turns_of_row = ranked.select(row, which, size, F.explode(
         F.when(number_in_source < F.col(given), F.sequence(number_in_source, F.col(given) - 1, F.col(size)))).alias(number))
-    block = F.floor(F.col(number) / block_rows)
-    in_period = F.floor(block / F.size(slot)) * len(period) + F.get(slot, (block % F.size(slot)).cast("int"))
-    schedule = turns_of_row.select(row, (in_period * block_rows + F.col(number) % block_rows).alias("position"),
-                                   F.floor(F.col(number) / F.col(size)).cast("int").alias("epoch"))
+    in_block = turns_of_row.withColumn(turn, F.floor(F.col(number) / block_rows)).join(
+        placed, (F.col(which) == placed["source"]) & (F.col(turn) == placed["block"]))
+    schedule = in_block.select(row, (F.col("slot") * block_rows + F.col(number) % block_rows).alias("position"),
+                               F.floor(F.col(number) / F.col(size)).cast("int").alias("epoch"))
     kept = [c for c in docs.columns if c.lower() not in ("position", "epoch")]
     return numbered(docs, row).join(schedule, row).select(*kept, "position", "epoch")
