@@ -9,7 +9,9 @@ else, in the same document or another.  All bytes under a repeated passage go.
    it or elsewhere, holds no repeat and is left there.
 2. Equal stretches are repeats as a whole.  Different stretches with an equal
    anchor meet in one task, each once, however many copies it has.  A suffix
-   array over them brings equal passages next to each other.
+   array over them brings equal passages next to each other.  If an anchor has
+   more text than fits one array, as a common phrase does, its passages
+   are dealt out by their own hashes and those that come twice are repeats.
 3. The places found are carried back to all copies, and cut out of the texts.
 
 Defined results: a null text is an empty one.  Repeated rows are repeats of
@@ -26,15 +28,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.hashing import _BASE, _UNBASE, blocks, mix, powers
+from vigil.llm.hashing import _BASE, _UNBASE, blocks, mix, powers, span_hashes
 from vigil.llm.suffix_array import common_prefixes, suffix_array
 from vigil.llm.tables import stored
 from vigil.session import ship_code
 
 #: Bytes that are hashed for an anchor.
 GRAM = 24
-#: Bytes of stretches that share a suffix array, unless one anchor has more.
+#: Bytes of stretches that share a suffix array; an anchor with more has its passages counted by hash.
 SHARD = 1 << 20
+#: A stretch to compare, or a range of passages to count; ``part`` is the anchor or the passage's hash.
+COMPARED = "part long, anchor long, code long, bytes binary, low int, high int, sure boolean"
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,33 +125,82 @@ def _stretch_rows(length: int):
     return run
 
 
+def _passages(rows: list[tuple], length: int) -> pd.DataFrame:
+    """One place of every different passage in stretches, under its hash, and the ranges of those that come twice here.
+
+    A passage that comes twice here is sure to be repeated.  Its own place is in
+    a range already, so the row under its hash is empty and only tells others.
+    """
+    sizes = np.array([len(r[2]) for r in rows])
+    number = sizes - length + 1
+    owner = np.repeat(np.arange(len(rows)), number)
+    low = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
+    at = low + (np.cumsum(sizes) - sizes)[owner]
+    hashes = span_hashes(np.frombuffer(b"".join(r[2] for r in rows), np.uint8), at, at + length)
+    different, first, group, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    sure = count[group] > 1
+    opens = np.flatnonzero(sure & ~(np.append(False, sure[:-1]) & (low > 0)))
+    closes = np.flatnonzero(sure & ~(np.append(sure[1:], False) & (low < number[owner] - 1)))
+    anchor, code = (np.array([r[k] for r in rows], np.int64) for k in (0, 1))
+    place = np.concatenate([first, opens])
+    return pd.DataFrame({
+        "part": np.concatenate([different.view(np.int64), code[owner[opens]]]), "anchor": anchor[owner[place]],
+        "code": code[owner[place]], "bytes": None, "low": low[place],
+        "high": np.concatenate([low[first] + (count == 1), low[closes] + 1]), "sure": sure[place]})
+
+
 def _cut_stretches(length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for text, wanted in zip(frame["text"], frame["wanted"]):
-                raw = text.encode()
-                yield pd.DataFrame([(w["anchor"], w["code"], raw[w["start"]:w["start"] + w["size"] + length - 1])
-                                    for w in wanted], columns=["anchor", "code", "bytes"])
+            texts = [t.encode() for t in frame["text"]]
+            for part in blocks([len(t) for t in texts], 1_000_000):
+                small, large = [], []
+                for raw, wanted in zip(texts[part], frame["wanted"].iloc[part]):
+                    for w in wanted:
+                        (large if w["large"] else small).append(
+                            (w["anchor"], w["code"], raw[w["start"]:w["start"] + w["size"] + length - 1]))
+                if small:
+                    yield pd.DataFrame([(r[0], *r, 0, 0, False) for r in small],
+                                       columns=["part", "anchor", "code", "bytes", "low", "high", "sure"])
+                if large:
+                    yield _passages(large, length)
 
     return run
 
 
 def _repeats(length: int):
-    """Find repeats among stretches that come sorted by anchor; a shard ends where an anchor does."""
+    """Find repeats among rows that come sorted by part; a shard of stretches ends where an anchor does."""
+    columns = ["anchor", "code", "low", "high"]
+
     def found(rows: list[tuple]) -> pd.DataFrame:
         spans = repeated_passages([r[2] for r in rows], length)
-        return pd.DataFrame([(*rows[i][:2], low, high) for i, low, high in spans], columns=["anchor", "code", "low", "high"])
+        return pd.DataFrame([(*rows[i][:2], low, high) for i, low, high in spans], columns=columns)
+
+    def counted(places: pd.DataFrame) -> pd.DataFrame:
+        by = places.groupby("part")["sure"]
+        again = (by.transform("size") > 1) | by.transform("any")
+        return places.loc[again & (places["low"] < places["high"]), columns]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         size = 0
+        open_ = None  # places of a hash that may go on in the next frame
         for frame in frames:
-            for row in frame.itertuples(index=False, name=None):
+            of_hash = frame["bytes"].isna()
+            if of_hash.any():
+                places = frame[of_hash].drop(columns="bytes")
+                places = places if open_ is None else pd.concat([open_, places], ignore_index=True)
+                last = places["part"] == places["part"].iloc[-1]
+                yield counted(places[~last])
+                open_ = places[last]
+            for row in frame.loc[~of_hash, ["anchor", "code", "bytes"]].itertuples(index=False, name=None):
                 if size >= SHARD and row[0] != rows[-1][0]:
                     yield found(rows)
                     rows, size = [], 0
                 rows.append(row)
                 size += len(row[2])
+        if open_ is not None:
+            yield counted(open_)
         if rows:
             yield found(rows)
 
@@ -168,13 +221,14 @@ def repeated_spans(rows: DataFrame, length: int = 200) -> DataFrame:
 
     kinds = shared.groupBy("anchor", "code").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "start", "size")).alias("one"), F.max("again").alias("again"))
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where("kinds > 1 or again").select("anchor")
+    several = kinds.groupBy("anchor").agg(
+        F.count("*").alias("kinds"), F.max("again").alias("again"), (F.sum(F.col("one.size") + length - 1) > SHARD).alias("large")
+    ).where("kinds > 1 or again").select("anchor", "large")
     copied = kinds.where("n > 1").select("anchor", "code", F.lit(0).alias("low"), F.col("one.size").alias("high"))
     wanted = kinds.join(several, "anchor").groupBy("one.row").agg(
-        F.collect_list(F.struct("anchor", "code", "one.start", "one.size")).alias("wanted"))
-    cut = texts.join(wanted, "row").select("text", "wanted").mapInPandas(
-        _cut_stretches(length), "anchor long, code long, bytes binary")
-    met = cut.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        F.collect_list(F.struct("anchor", "code", "one.start", "one.size", "large")).alias("wanted"))
+    cut = texts.join(wanted, "row").select("text", "wanted").mapInPandas(_cut_stretches(length), COMPARED)
+    met = cut.repartition("part").sortWithinPartitions("part").mapInPandas(
         _repeats(length), "anchor long, code long, low int, high int")
     places = shared.join(copied.unionByName(met), ["anchor", "code"])
     return places.groupBy("row").agg(F.collect_list(F.struct(
