@@ -5,11 +5,13 @@ and ignores the others, so a replaced word in an ignored place does not hide a
 match.  Seeds of all documents are looked up among those of the benchmark.
 Around each hit both texts are compared word by word to either side.  An equal
 word counts 1 and a different one -4, and the best-scoring stretch is the
-match, so at least four fifths of its words agree.
+match, so at least four fifths of its words agree.  A short item with a few
+replaced words has no long stretch; so an item also matches if four fifths
+of all its words stand at their places around the hit.
 
 Words are runs of letters and digits, in any case.  Defined results: null and
 empty texts match nothing, and so do benchmark items of fewer words than a
-mask.  An item shorter than the required overlap must match as a whole.
+mask.  An item shorter than the required overlap can only match by its four fifths.
 Repeated rows are found alike; other columns play no part.
 """
 
@@ -76,11 +78,15 @@ def benchmark_matches(rows: DataFrame, benchmark: DataFrame, min_words: int = 13
     after = _stretch(F.slice(words, at + 1, F.size(own)), F.slice(own, own_at + 1, F.size(own)))
     back = F.least(at, own_at)
     before = _stretch(F.reverse(F.slice(words, at - back + 1, back)), F.reverse(F.slice(own, own_at - back + 1, back)))
+    in_place = F.size(F.filter(own, lambda word, i: word == F.get(words, at - own_at + i)))
     hits = reduce(DataFrame.unionByName, found).select(
-        "row", "item", F.size(own).alias("size"), (after + before).alias("n_words"))
+        "row", "item", F.size(own).alias("size"), (after + before).alias("n_words"), in_place.alias("in_place"))
     # Filtered after the sum: as a join condition, the comparison would copy a text's words for each of its seeds.
-    longest = hits.groupBy("row", "item").agg(F.max("n_words").alias("n_words"), F.max("size").alias("size"))
-    return longest.where(F.col("n_words") >= F.least(F.lit(min_words), "size")).drop("size")
+    longest = hits.groupBy("row", "item").agg(
+        F.max("n_words").alias("n_words"), F.max("in_place").alias("in_place"), F.max("size").alias("size"))
+    whole = F.col("in_place") * 5 >= F.col("size") * 4
+    return longest.where(whole | (F.col("n_words") >= min_words)).select(
+        "row", "item", F.greatest("n_words", F.when(whole, F.col("in_place"))).alias("n_words"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
