@@ -33,8 +33,8 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their target weights; documents of small sources may come twice."""
-    return mixture(docs).select(*docs.columns)
+    """Bring sources to their target weights, in the mixed order; documents of small sources may come twice."""
+    return mixture(docs).orderBy("position").select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
