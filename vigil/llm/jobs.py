@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import (classifier, decontamination, licenses, mixing, near_duplicates, quality, repeated_lines,
-                       repeated_passages, secrets, sharding)
+                       repeated_passages, secrets, sharding, whitening)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,19 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(places(known), 256).alias("base_sha256"), places("secrets").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight components along which embeddings differ most, at equal variance.
+
+    ``deviation`` is null where it is too great for a long; the operator's own column has no such limit.
+    """
+    vectors = whitening.fixed_point(_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"), "embedding",
+                                    scale=1024, shift=100_000)
+    model = whitening.fit(vectors, "embedding", components=8)
+    found = whitening.whiten(vectors, model, "embedding").select(
+        "vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
