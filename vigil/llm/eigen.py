@@ -38,10 +38,10 @@ def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.nda
 
 def count_below(diagonal: np.ndarray, off: np.ndarray, at: np.ndarray) -> np.ndarray:
     """How many eigenvalues of the tridiagonal matrix lie below each value of ``at``."""
-    pivot = diagonal[0] - at
-    below = (pivot < 0).astype(int)
-    for d, e in zip(diagonal[1:], off):
-        pivot = d - at - e * e / np.where(np.abs(pivot) < EPS, -EPS, pivot)
+    below, pivot = np.zeros(len(at), int), np.ones(len(at))
+    for d, e in zip(diagonal, np.append(0.0, off)):
+        pivot = d - at - e * e / pivot
+        pivot = np.where(np.abs(pivot) < EPS, -EPS, pivot)
         below += pivot < 0
     return below
 

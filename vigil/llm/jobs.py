@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import (classifier, decontamination, licenses, mixing, near_duplicates, quality, repeated_lines,
-                       repeated_passages, secrets, sharding, whitening)
+from vigil.llm import (classifier, decontamination, licenses, mixing, near_duplicates, page_text as pages, quality,
+                       repeated_lines, repeated_passages, secrets, sharding, whitening)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -107,3 +107,10 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page, without menus, notices, adverts, comments and the like."""
+    given = _table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return pages.with_main_text(given, pages.train(given)).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
