@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from vigil.functions.alerts import severity
 from vigil.operators import alerts as A
-from vigil.operators.drift import _ddm_kernel, ddm_drift, retrain_triggers
+from vigil.operators.drift import ddm_drift, ddm_firings, retrain_triggers
 from vigil.operators.hst import Forest
 from vigil.operators.ordering import deviation_score, phase_changes, rule_label
-from vigil.operators.scoring import ThresholdState, adaptive_threshold
+from vigil.operators.scoring import adapt, adaptive_threshold
 from vigil.schemas import ALERTS, DRIFT_EVENTS, SCORED_EVENTS, TXN_EVENTS
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -29,8 +29,8 @@ def since(ts: dt.datetime) -> float:
 
 
 def _thresholds(scores):
-    state = ThresholdState()
-    return [state.step(s) for s in scores]
+    thresholds, _ = adapt(np.array(scores), np.zeros(0, bool), 0.7)
+    return [(t, s > t) for t, s in zip(thresholds.tolist(), scores)]
 
 
 def test_threshold_falls_when_nothing_is_flagged():
@@ -101,11 +101,7 @@ def test_cooldown_shared_by_both_types(spark):
 
 
 def _ddm_fires(errors):
-    import pandas as pd
-
-    frame = pd.DataFrame({"timestamp": range(len(errors)), "event_id": range(len(errors)), "error": errors})
-    out, _ = _ddm_kernel(frame, None)
-    return [int(i) + 1 for i in out["event_id"]]
+    return [i + 1 for i in np.flatnonzero(ddm_firings(np.array(errors))[0]).tolist()]
 
 
 def test_ddm_cases():

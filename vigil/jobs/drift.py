@@ -19,7 +19,6 @@ from vigil.operators.drift import (
 from vigil.operators.features import restore_features
 from vigil.operators.ordering import phase_changes
 from vigil.plans.asof import range_lookup
-from vigil.plans.windows import null_safe_join
 from vigil.session import checkpoint_root
 from vigil.sources.tables import read_table
 
@@ -148,18 +147,15 @@ def drift_detection_delay(spark: SparkSession, root: str) -> DataFrame:
     placed in the change interval containing it by an as-of range lookup.
     """
     scored = read_table(spark, root, "scored_events").filter(F.col("phase").isNotNull())
-    changes = phase_changes(scored.select("timestamp", "event_id", "phase"), "timestamp", SCORED_ORDER).select(
-        F.col("timestamp").alias("change_time"), "phase"
+    changes = phase_changes(scored.select("timestamp", "event_id", "phase"), "timestamp", [*SCORED_ORDER, "phase"]).select(
+        "event_number", F.col("timestamp").alias("change_time"), "phase"
     )
-    intervals = changes.withColumn("next_change", F.lead("change_time").over(Window.orderBy("change_time")))
+    # Of changes at one time, all but the last have an empty interval and so no drift.
+    intervals = changes.withColumn("next_change", F.lead("change_time").over(Window.orderBy("event_number")))
     drifts = read_table(spark, root, "drift_events").select(F.col("timestamp").alias("drift_time"))
     placed = range_lookup(drifts, intervals, "drift_time", "change_time", "next_change")
-    interval_key = ["change_time", "phase", "next_change"]
-    first = placed.filter(F.col("change_time").isNotNull()).groupBy(*interval_key).agg(
-        F.min("drift_time").alias("first_drift")
-    )
-    out = null_safe_join(intervals, first, interval_key, how="left")
-    return out.select(
+    first = placed.groupBy("event_number").agg(F.min("drift_time").alias("first_drift"))
+    return intervals.join(first, "event_number", "left").select(
         "change_time",
         "phase",
         "first_drift",
@@ -168,11 +164,11 @@ def drift_detection_delay(spark: SparkSession, root: str) -> DataFrame:
 
 
 DRIFT_DETECTION_DELAY_SQL = """
-WITH o AS (
-  SELECT timestamp, phase, coalesce(lag(phase) OVER (ORDER BY timestamp, event_id NULLS FIRST), 'normal') AS prev
+WITH n AS (
+  SELECT timestamp, phase, row_number() OVER (ORDER BY timestamp, event_id NULLS FIRST, phase) AS rn
   FROM scored_events WHERE phase IS NOT NULL),
-c AS (SELECT timestamp AS change_time, phase, lead(timestamp) OVER (ORDER BY timestamp) AS next_change
-      FROM o WHERE phase <> prev)
+o AS (SELECT *, coalesce(lag(phase) OVER (ORDER BY rn), 'normal') AS prev FROM n),
+c AS (SELECT timestamp AS change_time, phase, lead(timestamp) OVER (ORDER BY rn) AS next_change FROM o WHERE phase <> prev)
 SELECT change_time, phase, first_drift, (epoch_us(first_drift) - epoch_us(change_time)) / 1000000.0 AS delay_seconds
 FROM (SELECT change_time, phase,
              (SELECT min(d.timestamp) FROM drift_events d

@@ -13,6 +13,7 @@ from vigil.operators.ordering import rolling_mean_rows
 from vigil.operators.scoring import adaptive_threshold as adaptive_threshold_frame
 from vigil.plans.topk import newest_rows
 from vigil.schemas import FEATURE_NAMES, SCORED_COLUMNS
+from vigil.session import checkpoint_root
 from vigil.sources.tables import read_history as scan_history
 from vigil.sources.tables import read_table
 
@@ -242,9 +243,16 @@ def training_window_frame(scored: DataFrame, n: int = TRAINING_ROWS, minimum: in
     return rows, outcome
 
 
-def training_window(spark: SparkSession, root: str) -> DataFrame:
-    """The newest 50,000 scored events, or nothing when the table has under 500 rows."""
-    rows, _ = training_window_frame(_scored(spark, root))
+def training_window(spark: SparkSession, root: str, outcomes: str | None = None) -> DataFrame:
+    """The newest 50,000 scored events, or nothing when the table has under 500 rows.
+
+    In the second case the outcome ``insufficient_data`` is added to the
+    Parquet table ``outcomes``; by default, one in the work folder.
+    """
+    rows, outcome = training_window_frame(_scored(spark, root))
+    if outcome != "ok":
+        spark.range(1).select(F.current_timestamp().alias("decided_at"), F.lit(outcome).alias("outcome")).write.mode(
+            "append").parquet(outcomes or f"{checkpoint_root(spark)}/vigil-training-outcomes")
     return rows.select(*SCORED_COLUMNS)
 
 

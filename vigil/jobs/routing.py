@@ -16,6 +16,7 @@ from vigil.operators.drift import retrain_triggers
 from vigil.operators.enrich import enrich
 from vigil.operators.ordering import deviation_score
 from vigil.operators.router import notify, route_batch
+from vigil.plans.blocks import in_order
 from vigil.schemas import ALERT_COLUMNS, ALERT_FEATURE_NAMES
 from vigil.session import fresh_folder
 from vigil.sources.sinks import read_history_table
@@ -67,7 +68,8 @@ def route_alerts(spark: SparkSession, root: str, send=None, minimum: str = "HIGH
     """The alert-router job over the scored history: graded, de-duplicated alert records.
 
     Fired alerts are appended to a history table, which is the result, and
-    those at or above ``minimum`` are notified through ``send``.
+    those at or above ``minimum`` are notified through ``send``.  What was fired,
+    suppressed, sent and failed is counted in a table beside it.
     """
     folder = fresh_folder(spark, "alert-router")
     route_batch(read_table(spark, root, "scored_events"), folder, send=send, minimum=minimum)
@@ -157,9 +159,9 @@ def standin_alert_backfill(spark: SparkSession, root: str) -> DataFrame:
     Enrich, add the global deviation score, blend, flag above 0.7, grade and
     de-duplicate per (user, severity) in transaction order.
     """
-    raw = read_table(spark, root, "txn_events")
-    shift = raw.agg(F.avg(F.nanvl("amount", F.lit(0.0)))).first()[0] or 0.0
-    dev = deviation_score(enrich(raw), "amount", "event_time", TXN_ORDER, shift=shift)
+    enriched = enrich(read_table(spark, root, "txn_events")).select(*TXN_ORDER, "user_id", "amount", "phase", "risk_score_raw")
+    # A place of their own keeps copies of one row in the same order in both steps.
+    dev = deviation_score(in_order(enriched, TXN_ORDER, part="part"), "amount", "event_time", ["position"], bucket=F.col("part"))
     score = round_half_away(
         F.least(
             F.lit(1.0),
@@ -171,7 +173,7 @@ def standin_alert_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
     flagged = dev.withColumn("anomaly_score", score).filter(F.col("anomaly_score") > STANDIN_THRESHOLD)
     graded = flagged.withColumn("severity", severity("anomaly_score"))
-    kept = A.dedup_alerts(graded, time_col="event_time", tiebreak=("event_id", "kafka_partition", "kafka_offset"))
+    kept = A.dedup_alerts(graded, time_col="event_time", tiebreak=("position",))
     return kept.select("event_time", "event_id", "user_id", "anomaly_score", "severity", "amount", "phase")
 
 
@@ -190,7 +192,7 @@ STANDIN_ALERT_BACKFILL_SQL = ttl_chain_sql(
     WHERE anomaly_score > 0.7
     """,
     ["user_id", "severity"],
-    "event_time, event_id NULLS FIRST, kafka_partition, kafka_offset",
+    "event_time, event_id NULLS FIRST, kafka_partition, kafka_offset, _dn",
     "event_time",
     TTL_SQL,
 ) + "SELECT event_time, event_id, user_id, anomaly_score, severity, amount, phase FROM kept"

@@ -5,25 +5,21 @@ result is the sink read back."""
 
 from __future__ import annotations
 
-import pickle
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators.features import with_feature_vector
-from vigil.operators.ordering import registry_intervals
-from vigil.plans.asof import range_lookup
+from vigil.operators.online import score_online
 from vigil.operators.router import notify
 from vigil.schemas import ALERTS, DRIFT_EVENTS, SCORED_EVENTS, TXN_EVENTS, TXN_MESSAGES
-from vigil.session import fresh_folder, ship_code
+from vigil.session import fresh_folder
+from vigil.sources.models import load_snapshot, save_snapshot
 from vigil.sources.messages import DECODED_COLUMNS, decode_transactions
 from vigil.sources.sinks import append_history, read_history_table
 from vigil.sources.tables import read_table
 from vigil.streaming import stateful
 from vigil.streaming.common import run_until_drained, stream_table
-from vigil.streaming.scorer import StateStore, new_forest, score_batch
 
 HEARTBEAT = "_vg_heartbeat"
 
@@ -226,86 +222,43 @@ STREAM_SCORED_COLUMNS = [
 ]
 
 
-def stream_score_transactions(spark: SparkSession, root: str) -> DataFrame:
+def stream_score_transactions(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The online scorer run continuously: enrich, then score and learn, across restarts.
 
     Two linked queries.  The first enriches the transaction stream with
-    per-user state into a table.  The second reads that table as a stream
-    and, for each micro-batch, re-reads the model registry (so newly promoted
-    versions are tagged), folds the rows in event order from the scorer state
-    saved by the previous batch, appends the scored rows by batch id, and
-    saves the new state under the batch id.  Each query is stopped and
-    restarted from its checkpoint.
+    per-user state into a table.  The second reads that table as a stream and
+    scores each micro-batch in event order, going on from the live model that
+    the batch before it left.  The registry is read anew for every batch, so a
+    promoted model takes over at its time.  A batch that is run again finds its
+    rows stored and starts from the same model.
     """
-    ship_code(spark)
-    enriched_path = fresh_folder(spark, "stream-score-enriched")
+    enriched_path, scored_path, snapshots = (
+        f"{fresh_folder(spark, name)}/data" for name in ("stream-score-enriched", "stream-scored", "stream-live-models"))
     enrich_checkpoint = fresh_folder(spark, "stream-score-enrich-checkpoint")
+    score_checkpoint = fresh_folder(spark, "stream-score-checkpoint")
 
-    def start_enrich():
-        source = stream_table(spark, root, "txn_events", TXN_EVENTS)
-        return (
-            stateful.enrich_stream(source, extra=SCORE_EXTRA)
-            .writeStream.format("parquet")
-            .option("path", enriched_path)
-            .option("checkpointLocation", enrich_checkpoint)
-        )
-
-    run_until_drained(start_enrich)
-    run_until_drained(start_enrich)
-    enriched_schema = stateful.enrich_stream(stream_table(spark, root, "txn_events", TXN_EVENTS), extra=SCORE_EXTRA).schema
+    def enriched() -> DataFrame:
+        return stateful.enrich_stream(stream_table(spark, root, "txn_events", TXN_EVENTS, max_files_per_trigger), extra=SCORE_EXTRA)
 
-    scored_path = fresh_folder(spark, "stream-scored")
-    score_checkpoint = fresh_folder(spark, "stream-score-checkpoint")
-    store = StateStore(spark, fresh_folder(spark, "stream-scorer-state"))
-    order = ["event_time", "event_id", "kafka_partition", "kafka_offset"]
+    def start_enrich():
+        return enriched().writeStream.format("parquet").option("path", enriched_path).option(
+            "checkpointLocation", enrich_checkpoint)
 
     def score_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        intervals = registry_intervals(read_table(spark, root, "model_versions"))
-        rows = range_lookup(batch, intervals, "event_time", "valid_from", "valid_until")
-        rows = with_feature_vector(
-            rows.withColumn("model_version", F.coalesce(F.col("model_version"), F.lit(1))).drop(
-                "valid_from", "valid_until"
-            )
-        )
-        rows = rows.select(*[c for c in STREAM_SCORED_COLUMNS if c in rows.columns], "kafka_partition", "kafka_offset",
-                           "features")
-        state = spark.sparkContext.broadcast(pickle.dumps(store.load_before(batch_id)))
-        out_schema = T.StructType([
-            *[T.StructField(f.name, f.dataType, True) for f in rows.schema.fields if f.name != "features"],
-            T.StructField("tree_score", T.DoubleType()),
-            T.StructField("deviation_score", T.DoubleType()),
-            T.StructField("anomaly_score", T.DoubleType()),
-            T.StructField("threshold_used", T.DoubleType()),
-            T.StructField("is_anomaly", T.BooleanType()),
-            T.StructField("_vg_state", T.BinaryType()),
-        ])
-
-        def run(batches):
-            current = pickle.loads(state.value)
-            forest = new_forest()
-            for pdf in batches:
-                out, current = score_batch(pdf, current, forest)
-                out["_vg_state"] = None
-                yield out
-            marker = {f.name: pd.Series([None], dtype=object) for f in out_schema.fields}
-            marker["_vg_state"] = pd.Series([pickle.dumps(current)], dtype=object)
-            yield pd.DataFrame(marker)
-
-        ordered = rows.orderBy(*[F.col(c).asc_nulls_first() for c in order]).coalesce(1)
-        result = ordered.mapInPandas(run, out_schema).persist()
-        append_history(
-            result.filter(F.col("_vg_state").isNull()).drop("_vg_state"), scored_path, batch_id, time_col="event_time"
-        )
-        blob = result.filter(F.col("_vg_state").isNotNull()).select("_vg_state").first()[0]
-        store.save(batch_id, bytes(blob))
-        result.unpersist()
+        scored, live = score_online(
+            with_feature_vector(batch), read_table(spark, root, "model_versions"), read_table(spark, root, "stored_models"),
+            load_snapshot(spark, snapshots, before=batch_id), to_end=True)
+        append_history(scored.withColumnRenamed("threshold", "threshold_used").select(*STREAM_SCORED_COLUMNS), scored_path,
+                       batch_id, time_col="event_time")
+        save_snapshot(spark, snapshots, batch_id, live)
 
     def start_score():
-        source = spark.readStream.schema(enriched_schema).parquet(enriched_path)
-        return source.writeStream.foreachBatch(score_micro_batch).option("checkpointLocation", score_checkpoint)
-
-    run_until_drained(start_score)
-    run_until_drained(start_score)
+        reader = spark.readStream.schema(enriched().schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(enriched_path).writeStream.foreachBatch(score_micro_batch).option(
+            "checkpointLocation", score_checkpoint)
+
+    for start in (start_enrich, start_enrich, start_score, start_score):
+        run_until_drained(start)
     return read_history_table(spark, scored_path).select(*STREAM_SCORED_COLUMNS)

@@ -121,6 +121,10 @@ def enrich(
 
     One shuffle, by user and time bucket; no Python runs.
     """
-    cleaned = apply_defaults(valid_transactions(transactions))
-    stats = trailing_amount_stats(cleaned, keys, seconds, bucket_seconds=bucket_seconds)
-    return add_risk_features(stats)
+    return enrich_cleaned(apply_defaults(valid_transactions(transactions)), keys, seconds, bucket_seconds)
+
+
+def enrich_cleaned(cleaned: DataFrame, keys: Sequence[str] = ("user_id",), seconds: int = 60,
+                   bucket_seconds: int = 3600) -> DataFrame:
+    """The seven features for transactions that have an ``event_time`` and no missing fields, as decoding leaves them."""
+    return add_risk_features(trailing_amount_stats(cleaned, keys, seconds, bucket_seconds=bucket_seconds))

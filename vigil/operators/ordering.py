@@ -149,6 +149,8 @@ def deviation_score(
     name: str = "deviation_score",
     bucket_seconds: int = 3600,
     shift: float | None = None,
+    bucket: Column | None = None,
+    learned: tuple[str, str, str] | None = None,
 ) -> DataFrame:
     """``min(1, |x - mean| / std / 10)`` against all earlier rows of the key.
 
@@ -159,6 +161,8 @@ def deviation_score(
     only conditions the sums (any value near the mean will do); when it is
     not given, the mean of ``df`` is computed, which runs ``df``'s plan once
     more, so callers with a costly ``df`` pass one from a cheap scan.
+    ``learned`` names columns with the count, mean and sample variance of values
+    that the key's model learned before its first row.
     """
     if shift is None:
         shift = df.agg(F.avg(value_col).alias("c")).first()["c"] or 0.0
@@ -173,7 +177,17 @@ def deviation_score(
         mins={"_vg_lo": F.col(value_col)},
         maxs={"_vg_hi": F.col(value_col)},
         bucket_seconds=bucket_seconds,
+        bucket=bucket,
     )
+    if learned is not None:
+        count, mean, variance = (F.coalesce(c, F.lit(0)) for c in learned)
+        away = mean - F.lit(float(shift))
+        # Values that differ have no single one that all later values could equal.
+        least = F.when(count > 0, F.when(variance > 0, F.lit(float("-inf"))).otherwise(mean))
+        pre = pre.withColumns({
+            "_vg_n": F.col("_vg_n") + count, "_vg_s1": F.col("_vg_s1") + count * away,
+            "_vg_s2": F.col("_vg_s2") + F.greatest(count - 1, F.lit(0)) * variance + count * away * away,
+            "_vg_lo": F.least("_vg_lo", least), "_vg_hi": F.greatest("_vg_hi", F.when(count > 0, mean))})
     n = F.col("_vg_n")
     mean = F.col("_vg_s1") / n
     var = (F.col("_vg_s2") - F.col("_vg_s1") * F.col("_vg_s1") / n) / (n - F.lit(1))

@@ -92,6 +92,7 @@ def keyed_prefix(
     count_name: str | None = None,
     mins: dict[str, Column] | None = None,
     maxs: dict[str, Column] | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Running aggregates over all earlier rows of each key, in a total order.
 
@@ -100,14 +101,15 @@ def keyed_prefix(
     expressions whose running sum, minimum or maximum is wanted;
     ``count_name`` optionally adds the running row count.  With
     ``include_current`` the row itself is part of its own aggregates.  Sums
-    over no rows are 0; minima and maxima over no rows are null.
+    over no rows are 0; minima and maxima over no rows are null.  ``bucket``
+    replaces the time buckets by ranges of about equally many rows, such as
+    those of ``vigil.plans.blocks.in_order``.
 
     No task sees more than one (key, bucket): the per-bucket totals are
     aggregated first (a partial, map-side aggregate), turned into offsets by a
     window over the small bucket table, and joined back.
     """
-    bucket = _bucket_expr(time_col, bucket_seconds)
-    staged = df.withColumn(BUCKET_COL, bucket)
+    staged = df.withColumn(BUCKET_COL, _bucket_expr(time_col, bucket_seconds) if bucket is None else bucket)
     specs: list[tuple[str, str, Column]] = [(name, "sum", expr) for name, expr in sums.items()]
     if count_name:
         specs.append((count_name, "sum", F.lit(1).cast("long")))

@@ -50,16 +50,28 @@ def read_if_exists(spark, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _committed(spark, path: str, with_schema: bool = False) -> dict:
-    """Committed batch ids of a history table, each with the attempt holding its rows
-    (and, with ``with_schema``, the batch's schema as JSON)."""
-    rows = read_if_exists(spark, f"{path.rstrip('/')}/_batches", MARKER_SCHEMA).orderBy("committed_at").collect()
-    return {r["batch_id"]: ((r["folder"], r["schema"], r["rows"]) if with_schema else r["folder"]) for r in rows}
+# Batches whose markers share a folder, so that looking one up costs the same however long the history is.
+SPAN = 1000
+
+
+def _markers(spark, path: str, batch_id: int | None = None) -> DataFrame:
+    """One row for each committed batch, or for the given one: the attempt that holds its rows, and their schema."""
+    folder = f"{path.rstrip('/')}/_batches" + ("" if batch_id is None else f"/span={int(batch_id) // SPAN}")
+    rows = read_if_exists(spark, folder, MARKER_SCHEMA)
+    if batch_id is not None:
+        rows = rows.where(F.col("batch_id") == int(batch_id))
+    return rows.groupBy("batch_id").agg(*[F.min_by(c, F.struct("committed_at", "folder")).alias(c) for c in ("folder", "schema")])
+
+
+def is_committed(spark, path: str, batch_id: int) -> bool:
+    """Whether the history table at ``path`` holds the batch."""
+    return not _markers(spark, path, batch_id).isEmpty()
 
 
 def _mark(spark, path: str, batch_id: int, folder: str, rows: int, schema: str) -> None:
     marker = (int(batch_id), folder, int(rows), schema, time.time())
-    spark.createDataFrame([marker], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_batches")
+    spark.createDataFrame([marker], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{path.rstrip('/')}/_batches/span={int(batch_id) // SPAN}")
 
 
 ATTEMPT_COL = "_attempt"
@@ -82,7 +94,7 @@ def append_history(
     attempt is retried under a new id and its partial rows are never read.
     """
     spark = df.sparkSession
-    if int(batch_id) in _committed(spark, path):
+    if is_committed(spark, path, batch_id):
         return False
     last_error = None
     for attempt in range(retries):
@@ -105,15 +117,16 @@ def append_history(
 
 def read_history_table(spark, path: str, batch_id: int | None = None) -> DataFrame:
     """Read back a history table written by ``append_history``: committed attempts only, of one batch if it is given."""
-    committed = _committed(spark, path, with_schema=True)
-    if batch_id is not None:
-        committed = {b: held for b, held in committed.items() if b == batch_id}
-    if not committed:
+    committed = _markers(spark, path, batch_id)
+    newest = committed.orderBy(F.desc("batch_id")).first()
+    if newest is None:
         return None
-    schema = StructType.fromJson(json.loads(committed[max(committed)][1]))
-    attempts = [committed[b][0] for b in sorted(committed)]
-    rows = spark.read.schema(schema).parquet(path)
-    return rows.filter(F.col(ATTEMPT_COL).isin(attempts)).drop(ATTEMPT_COL)
+    rows = spark.read.schema(StructType.fromJson(json.loads(newest["schema"]))).parquet(path)
+    if batch_id is not None:
+        return rows.where(F.col(ATTEMPT_COL) == newest["folder"]).drop(ATTEMPT_COL)
+    # One short row for each batch.
+    attempts = F.broadcast(committed.select(F.col("folder").alias(ATTEMPT_COL)))
+    return rows.join(attempts, ATTEMPT_COL, "left_semi").drop(ATTEMPT_COL)
 
 
 def to_json_messages(df: DataFrame, time_cols=("timestamp",)) -> DataFrame:

@@ -26,7 +26,7 @@ from vigil.functions.alerts import SEVERITY_TTL_SECONDS, severity
 from vigil.functions.columns import MICROS
 from vigil.operators import features as FX
 from vigil.operators.alerts import alert_record, flagged
-from vigil.operators.drift import FEATURE_ORDINAL, OTHER_ORDINAL, RETRAIN_COOLDOWN_SECONDS, Adwin, _ddm_kernel
+from vigil.operators.drift import FEATURE_ORDINAL, OTHER_ORDINAL, RETRAIN_COOLDOWN_SECONDS, Adwin, ddm_firings, DDM_START
 from vigil.schemas import ALERTS
 from vigil.session import ship_code
 
@@ -244,16 +244,15 @@ def detect_drift_stream(scored: DataFrame) -> DataFrame:
         values = values.where(np.isfinite(values), 0.0).fillna(0.0)
         saved = pickle.loads(state.get[0]) if state.exists else None
         if name == "error_rate":
-            frame = pd.DataFrame({"timestamp": pdf["timestamp"], "event_id": pdf["event_id"], "error": values.astype(int)})
-            out, saved = _ddm_kernel(frame, saved)
+            hits, saved = ddm_firings(values.to_numpy().astype(int), saved or DDM_START)
         else:
             detector = saved or Adwin()
             hits = np.array([detector.update(float(x)) for x in values], dtype=bool)
-            out = pdf.loc[hits, ["timestamp", "event_id"]].copy()
-            out["drift_type"] = "data"
-            out["feature"] = name
-            out["detector"] = "ADWIN"
             saved = detector
+        out = pdf.loc[hits, ["timestamp", "event_id"]].copy()
+        concept = name == "error_rate"
+        out["drift_type"], out["feature"], out["detector"] = (
+            "concept" if concept else "data", name, "DDM" if concept else "ADWIN")
         state.update((pickle.dumps(saved),))
         yield out[[f.name for f in DRIFT_STREAM_SCHEMA.fields]]
 
