@@ -10,6 +10,7 @@ from vigil.functions.columns import floor_to_seconds
 from vigil.jobs.sqltext import clean_json, json_double, json_object_nonempty
 from vigil.operators.features import restore_features as restore_features_frame
 from vigil.operators.ordering import rolling_mean_rows
+from vigil.operators.retraining import MIN_TRAINING_ROWS, SHADOW_ROWS, TRAINING_ROWS
 from vigil.operators.scoring import adaptive_threshold as adaptive_threshold_frame
 from vigil.plans.topk import newest_rows
 from vigil.schemas import FEATURE_NAMES, SCORED_COLUMNS
@@ -17,11 +18,6 @@ from vigil.session import checkpoint_root
 from vigil.sources.tables import read_history as scan_history
 from vigil.sources.tables import read_table
 
-# Training input of the retraining worker: newest rows taken, and the minimum to train.
-TRAINING_ROWS = 50_000
-MIN_TRAINING_ROWS = 500
-# Newest rows of the training window on which challenger and incumbent are compared.
-SHADOW_ROWS = 200
 
 def newest_first() -> list:
     """Newest scored event first: time descending, then event id descending, nulls last."""
