@@ -17,8 +17,9 @@ Equal texts are one text up to the last step.  In a bucket of up to
 is first compared with the hub, the member with the most company over all
 bands, and that is the text that the others were edited from.  Texts that this
 leaves outside the bucket's main class are then held against all texts that
-meet this class in a bucket, in blocks: signatures first, and whole texts where
-enough registers agree.
+meet this class in a bucket, in blocks.  There an upper bound of the index is
+worked out for all pairs at once, and the index itself only where the bound
+allows a link, so large buckets lose none either.
 
 Defined results: a text that is null or has no word is alone in its class.
 Repeated rows, and rows without a key, are documents of their own with equal
@@ -45,8 +46,8 @@ ROWS = 6
 PAIRED = 16
 #: Texts, and characters of texts, on each side of a block.
 BLOCK, BLOCK_CHARS = 250, 2_000_000
-#: Registers agree as often as texts are alike, give or take three standard deviations of 144 draws.
-SLACK = 0.1
+#: Shingles whose weights are multiplied at a time.
+COLUMNS = 8192
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, n: int, registers: int) -> np.ndarray:
@@ -90,6 +91,31 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sum(1 / (more_x[both] / x[both] + less_y[both] / y[both])))
 
 
+def common_parts(hashes: np.ndarray, owner: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """An upper bound of the index for each text that ``asks`` with each that does not.
+
+    The index is at most the part of one text's shingles that the other has too,
+    whichever of the two parts is less.
+    """
+    _, ids = np.unique(hashes, return_inverse=True)
+    both = np.flatnonzero((np.bincount(ids[asks[owner]], minlength=ids.max(initial=0) + 1) > 0)
+                          & (np.bincount(ids[~asks[owner]], minlength=ids.max(initial=0) + 1) > 0))
+    place = np.full(ids.max(initial=0) + 1, -1)
+    place[both] = np.arange(len(both))
+    column, weight = place[ids], 1 / np.maximum(np.bincount(owner, minlength=len(asks)), 1)
+    order = np.argsort(column, kind="stable")
+    column, text = column[order], owner[order]
+    of_asking, of_others = np.zeros((2, asks.sum(), (~asks).sum()))
+    for start in range(0, len(both), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        parts = np.zeros((len(asks), COLUMNS), np.float32)
+        np.add.at(parts, (text[part], column[part] - start), weight[text[part]])
+        there = (parts > 0).astype(np.float32)
+        of_asking += parts[asks] @ there[~asks].T
+        of_others += there[asks] @ parts[~asks].T
+    return np.minimum(of_asking, of_others)
+
+
 def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         texts = frame["text"].tolist()
@@ -106,8 +132,7 @@ def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             yield pd.DataFrame({
                 "row": frame["row"].to_numpy()[part][some], "content": frame["content"].to_numpy()[part][some],
-                "bands": list(band.view(np.int64)[some]),
-                "marks": [m.tobytes() for m in registers.astype(np.uint8)[some]]})
+                "bands": list(band.view(np.int64)[some])})
 
 
 def _verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +185,7 @@ def _links_across(buckets: DataFrame, texts: DataFrame, roots: DataFrame, simila
         return F.ceil(F.greatest(F.count(size) / BLOCK, F.sum(size) / BLOCK_CHARS))
 
     blocks_of = met.join(met.groupBy("main").agg(parts(F.lit(True)).alias("xs"), parts(outside).alias("ys")), "main")
-    row = ("main", "row", "root", "marks", "text")
+    row = ("main", "row", "root", "text")
 
     def own(n: str) -> Column:
         return F.pmod(F.xxhash64("row"), F.col(n))
@@ -172,15 +197,14 @@ def _links_across(buckets: DataFrame, texts: DataFrame, roots: DataFrame, simila
     asking = blocks_of.where(outside).select(*row, F.lit(True).alias("asks"), each("xs").alias("x"), own("ys").alias("y"))
 
     def linked(block: pd.DataFrame) -> pd.DataFrame:
-        marks = np.frombuffer(b"".join(block["marks"]), np.uint8).reshape(len(block), -1)
         row, root, asks = (block[c].to_numpy() for c in ("row", "root", "asks"))
         hashes, owner = shingle_hashes(block["text"].tolist(), WIDTH)
         sets = np.split(hashes, np.searchsorted(owner, np.arange(1, len(block))))
-        found = []
-        for i in np.flatnonzero(asks):
-            near = ~asks & (root != root[i]) & ((marks == marks[i]).mean(axis=1) >= similarity - SLACK)
-            found += [(row[i], row[j]) for j in np.flatnonzero(near)
-                      if probability_jaccard(sets[i], sets[j]) >= similarity]
+        asking, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+        # Sums of single-precision parts may be a little too small.
+        near = (common_parts(hashes, owner, asks) >= similarity - 1e-3) & (root[asking][:, None] != root[others])
+        found = [(row[i], row[j]) for i, j in zip(asking[np.nonzero(near)[0]], others[np.nonzero(near)[1]])
+                 if probability_jaccard(sets[i], sets[j]) >= similarity]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return members.unionByName(asking).groupBy("main", "x", "y").applyInPandas(linked, "a long, b long")
@@ -206,13 +230,12 @@ def near_duplicate_rows(rows: DataFrame, similarity: float = 0.8) -> DataFrame:
     ship_code(rows.sparkSession)
     texts = rows.where(F.col("text").isNotNull())
     marked = stored(texts.select("row", F.md5("text").alias("content"), "text").mapInPandas(
-        _band_rows, "row long, content string, bands array<long>, marks binary"), "bands")
+        _band_rows, "row long, content string, bands array<long>"), "bands")
     first = marked.groupBy("content").agg(F.min("row").alias("row"))
     different = marked.join(first.select("row"), "row")
     buckets = stored(_buckets(different), "buckets")
     roots = components(_links(_candidates(buckets), texts, similarity))
-    signed = different.select("row", "marks").join(texts, "row")
-    missed = stored(_links_across(buckets, signed, roots, similarity), "missed")
+    missed = stored(_links_across(buckets, different.select("row").join(texts, "row"), roots, similarity), "missed")
     if not missed.isEmpty():
         roots = components(roots.select(F.col("row").alias("a"), F.col("root").alias("b")).unionByName(missed))
     of_text = first.join(roots, "row", "left").select("content", F.coalesce("root", "row").alias("root"))
