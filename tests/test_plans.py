@@ -19,3 +19,8 @@ def test_history_lookup_pushes_its_filters(spark, sf_small):
     scan = next(line for line in plan.split("\n") if "FileScan" in line)
     for column in ("user_id", "is_anomaly", "timestamp"):
         assert column in scan.split("PushedFilters")[1]
+
+
+def test_version_lookup_joins_on_buckets(spark, sf_small):
+    plan = _plan(transactions.attach_model_version(spark, sf_small))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan and "Join" in plan

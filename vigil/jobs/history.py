@@ -336,7 +336,7 @@ SCORED_ORDER = ["timestamp", "event_id"]
 
 def rolling_flag_rate(spark: SparkSession, root: str, rows: int = 1000, min_rows: int = 100) -> DataFrame:
     """Share of the last 1,000 scored events whose score exceeded the threshold in force."""
-    s = _scored(spark, root)
+    s = _scored(spark, root).select(*SCORED_ORDER, "anomaly_score", "threshold_used")
     exceeded = F.coalesce(F.col("anomaly_score") > F.col("threshold_used"), F.lit(False)).cast("int")
     rated = rolling_mean_rows(s, exceeded, "timestamp", SCORED_ORDER, rows, "flag_rate", min_rows=min_rows)
     return rated.select("timestamp", "event_id", "flag_rate")

@@ -4,7 +4,10 @@ trailing counts, phase changes, rolling rates and deviation scores.
 Each takes ``keys``: an empty list means one global state in the table's
 total order, a key column gives one state per key.  All run as bucketed
 window plans (see ``vigil.plans.windows``), so neither a hot key nor the
-global order sends the table to one task.
+global order sends the table to one task.  Buckets are ranges of time for
+keys.  For the global order, rows are sorted into ranges of about equally many
+(``vigil.plans.blocks.in_order``), so a busy hour is spread over many tasks; this
+writes the table once, so pass only the columns that are needed.
 """
 
 from __future__ import annotations
@@ -15,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import features as FF
+from vigil.plans.blocks import in_order
 from vigil.plans.windows import keyed_prefix, rolling_rows_sum, trailing_frame, with_position, with_previous
 
+PLACE, PART = "_vg_place", "_vg_range"
+
 # The producer's assumed average amount of a user with no history.
 PRIOR_MEAN = 150.0
 # Decimal type for exact sums of money amounts.
@@ -102,12 +108,16 @@ def phase_changes(
 
     The phase before the first row is ``initial``.
     """
-    numbered = with_position(df, time_col, list(order), name="_vg_pos", keys=list(keys))
-    # the position breaks ties, so rows equal in every order column are seen in one order by both steps
-    prev = with_previous(numbered, list(keys), time_col, [*order, "_vg_pos"], phase_col, "_vg_prev")
+    if keys:
+        numbered = with_position(df, time_col, list(order), name=PLACE, keys=list(keys))
+        # the position breaks ties, so rows equal in every order column are seen in one order by both steps
+        prev = with_previous(numbered, list(keys), time_col, [*order, PLACE], phase_col, "_vg_prev")
+    else:
+        prev = with_previous(in_order(df, order, PLACE, PART), [], time_col, [PLACE], phase_col, "_vg_prev",
+                             bucket=F.col(PART)).drop(PART)
     before = F.coalesce(F.col("_vg_prev"), F.lit(initial))
     changed = prev.filter(~F.col(phase_col).eqNullSafe(before))
-    return changed.withColumn("event_number", (F.col("_vg_pos") - 1).cast("long")).drop("_vg_pos", "_vg_prev")
+    return changed.withColumn("event_number", (F.col(PLACE) - 1).cast("long")).drop(PLACE, "_vg_prev")
 
 
 def rolling_mean_rows(
@@ -125,19 +135,23 @@ def rolling_mean_rows(
     Null before ``min_rows`` rows.  Built from an exact running sum and
     position, and one join on position for the sum ``rows`` rows back.
     """
+    valued = df.withColumn("_vg_val", value.cast("long"))
+    if not keys:
+        valued, order = in_order(valued, order, PLACE, PART), [PLACE]
     pre = keyed_prefix(
-        df.withColumn("_vg_val", value.cast("long")),
+        valued,
         list(keys),
         time_col,
         list(order),
         sums={"_vg_cum": F.col("_vg_val")},
         include_current=True,
         count_name="_vg_pos",
+        bucket=None if keys else F.col(PART),
     )
     summed = rolling_rows_sum(pre, "_vg_pos", "_vg_cum", rows, "_vg_win", keys=list(keys))
     width = F.least(F.col("_vg_pos"), F.lit(rows))
     rate = F.when(F.col("_vg_pos") >= min_rows, F.col("_vg_win") / width)
-    return summed.withColumn(name, rate).drop("_vg_val", "_vg_cum", "_vg_pos", "_vg_win")
+    return summed.withColumn(name, rate).drop("_vg_val", "_vg_cum", "_vg_pos", "_vg_win", PLACE, PART)
 
 
 def deviation_score(
@@ -164,6 +178,8 @@ def deviation_score(
     ``learned`` names columns with the count, mean and sample variance of values
     that the key's model learned before its first row.
     """
+    if not keys and bucket is None:
+        df, order, bucket = in_order(df, order, PLACE, PART), [PLACE], F.col(PART)
     if shift is None:
         shift = df.agg(F.avg(value_col).alias("c")).first()["c"] or 0.0
     x = F.col(value_col) - F.lit(float(shift))
@@ -195,7 +211,7 @@ def deviation_score(
     score = F.when(flat, F.lit(0.0)).otherwise(
         F.least(F.lit(1.0), F.abs(x - mean) / F.sqrt(var) / F.lit(10.0))
     )
-    return pre.withColumn(name, score).drop("_vg_s1", "_vg_s2", "_vg_n", "_vg_lo", "_vg_hi")
+    return pre.withColumn(name, score).drop("_vg_s1", "_vg_s2", "_vg_n", "_vg_lo", "_vg_hi", PLACE, PART)
 
 
 def registry_intervals(versions: DataFrame, start_version: int = 1) -> DataFrame:

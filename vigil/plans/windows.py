@@ -158,6 +158,7 @@ def with_previous(
     value_col: str,
     name: str,
     bucket_seconds: int = 3600,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add the value of the previous row of the same key in a total order.
 
@@ -165,7 +166,7 @@ def with_previous(
     a bucket takes the last value of the nearest earlier non-empty bucket
     from a small per-bucket table.  The first row of a key gets null.
     """
-    bucket = _bucket_expr(time_col, bucket_seconds)
+    bucket = _bucket_expr(time_col, bucket_seconds) if bucket is None else bucket
     staged = df.withColumn(BUCKET_COL, bucket).withColumn("_vg_ord", F.struct(*[
         (c if isinstance(c, Column) else F.col(c)) for c in order_cols
     ]))
