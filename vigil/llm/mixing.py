@@ -7,7 +7,9 @@ one block of its target share at every slot.  The whole table is scheduled, with
 weights in shares so fine that small sources are not lifted.
 
 No document is left out: the schedule runs until each source has given all its
-rows, and smaller sources start again from their first row (the next epoch).
+rows.  Where target weights ask for more of a source than it has, it starts again
+from its first row (the next epoch).  Without target weights, each source's
+weight is its own share, and every row comes once.
 
 Defined results: rows without a source are a source of their own.  Texts are
 not looked at.  Repeated rows are rows like others.  An empty table gives an
@@ -30,6 +32,8 @@ from vigil.llm.tables import free_name, numbered
 PERIOD = 1 << 40
 #: Rows are numbered in groups of ``GROUP_ROWS``, or in larger ones where that would make more than ``GROUPS``.
 GROUP_ROWS, GROUPS = 1 << 10, 1 << 16
+#: Blocks have at least 16 rows, and so many that no table has more than this many blocks, as the driver schedules them.
+BLOCK_ROWS, BLOCKS = 16, 1 << 21
 
 
 def pfair_period(shares: list[int], blocks: list[int] | None = None) -> array:
@@ -68,32 +72,38 @@ def whole_shares(weights: list[float], period: int) -> list[int]:
 
 
 def mixture(docs: DataFrame, source: str = "source", weights: dict[str | None, float] | None = None,
-            evenness: float = 0.1, block_rows: int = 16) -> DataFrame:
+            block_rows: int | None = None) -> DataFrame:
     """Add ``position``, the place in the mixed order, and ``epoch``, from 0; a row may occur in several epochs.
 
     ``weights`` gives each source's target weight; sources that it lacks get
-    none and are an error.  Without it, weights follow the sources' sizes to the power
-    1 - ``evenness``, which lifts small sources a little.  Rows are put in a
-    random order within their source.  ``docs`` must give the same rows at
-    each read.  The driver holds the sources and one number for each block.
+    none and are an error.  Rows are put in a random order within their source.
+    ``docs`` must give the same rows at each read.
     """
     spark = docs.sparkSession
     sizes = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}
     names = sorted(sizes, key=lambda s: (s is not None, s))
     if weights is not None and (missing := [s for s in names if not weights.get(s)]):
         raise ValueError(f"no target weight for {missing[:5]}")
-    wanted = [weights[s] if weights is not None else sizes[s] ** (1 - evenness) for s in names]
+    block_rows = block_rows or max(BLOCK_ROWS, -(-sum(sizes.values()) // BLOCKS))
+    full = [-(-sizes[s] // block_rows) for s in names]
+    shares = full if weights is None or not names else whole_shares([weights[s] for s in names], PERIOD)
     #: The schedule ends with the slot in which the last source gives its last rows.
-    order = np.array(pfair_period(whole_shares(wanted, PERIOD) if names else [], [-(-sizes[s] // block_rows) for s in names]), np.int64)
+    order = np.array(pfair_period(shares, full), np.int64)
     blocks = np.bincount(order, minlength=len(names))
     group_rows = max(GROUP_ROWS, sum(sizes.values()) // GROUPS)
-    turns = [(s, i, sizes[s], int(blocks[i]) * block_rows, -(-sizes[s] // group_rows)) for i, s in enumerate(names)]
+    # A source that gives each of its blocks once ends with its last row, and does not fill up that block.
+    given_rows = [sizes[s] if blocks[i] == full[i] else int(blocks[i]) * block_rows for i, s in enumerate(names)]
+    turns = [(s, i, sizes[s], given_rows[i], -(-sizes[s] // group_rows)) for i, s in enumerate(names)]
     own, which, size, given, groups, group, rank, before, turn, row, number = free_name(
         docs, "own", "which", "size", "given", "groups", "group", "rank", "before", "turn", "row", "number")
     plan = F.broadcast(spark.createDataFrame(turns, f"{own} string, {which} long, {size} long, {given} long, {groups} int"))
     slots = np.argsort(order, kind="stable")
+    rows_of_slot = np.full(len(order), block_rows)
+    for i, end in enumerate(np.cumsum(blocks)):
+        rows_of_slot[slots[end - 1]] -= int(blocks[i]) * block_rows - given_rows[i]
     placed = spark.createDataFrame(pa.table({
-        "source": order[slots], "block": np.arange(len(order)) - np.repeat(np.cumsum(blocks) - blocks, blocks), "slot": slots}))
+        "source": order[slots], "block": np.arange(len(order)) - np.repeat(np.cumsum(blocks) - blocks, blocks),
+        "start": (np.cumsum(rows_of_slot) - rows_of_slot)[slots]}))
 
     joined = numbered(docs, row).join(plan, F.col(source).eqNullSafe(F.col(own)))
     dealt = joined.withColumn(group, F.pmod(F.xxhash64(row), F.col(groups)))
@@ -107,7 +117,7 @@ def mixture(docs: DataFrame, source: str = "source", weights: dict[str | None, f
         F.when(number_in_source < F.col(given), F.sequence(number_in_source, F.col(given) - 1, F.col(size)))).alias(number))
     in_block = turns_of_row.withColumn(turn, F.floor(F.col(number) / block_rows)).join(
         placed, (F.col(which) == placed["source"]) & (F.col(turn) == placed["block"]))
-    schedule = in_block.select(row, (F.col("slot") * block_rows + F.col(number) % block_rows).alias("position"),
+    schedule = in_block.select(row, (F.col("start") + F.col(number) % block_rows).alias("position"),
                                F.floor(F.col(number) / F.col(size)).cast("int").alias("epoch"))
     kept = [c for c in docs.columns if c.lower() not in ("position", "epoch")]
     return numbered(docs, row).join(schedule, row).select(*kept, "position", "epoch")

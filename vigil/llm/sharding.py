@@ -69,6 +69,17 @@ def _even(total: int, parts: int) -> list[int]:
     return [total // parts + (i < total % parts) for i in range(parts)]
 
 
+def keep_order(dealt: DataFrame, order: list[str]) -> DataFrame:
+    """Number the rows of each shard anew, in ``order``, which begins with a column that splits a shard into many parts."""
+    part, *_ = order
+    sizes = dealt.groupBy("shard", part).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy(part)) - F.col("n")
+    starts = F.broadcast(sizes.select("shard", part, before.alias("before")))  # a row for each shard and file
+    inside = F.row_number().over(Window.partitionBy("shard", part).orderBy(*order))
+    return dealt.withColumn("slot", inside).join(starts, ["shard", part]).withColumn(
+        "slot", F.col("before") + F.col("slot") - 1).drop("before")
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 42, block_rows: int = 1 << 18) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in its shard from 0.
 
