@@ -8,13 +8,14 @@ starts from files whatever happened before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.llm.decontamination import drop_contaminated
 from vigil.llm.mixing import mixture
 from vigil.llm.near_duplicates import drop_near_duplicates
 from vigil.llm.quality import keep_good_text
-from vigil.llm.sharding import shuffle_into_shards
-from vigil.llm.tables import stored
+from vigil.llm.sharding import keep_order, shuffle_into_shards
+from vigil.llm.tables import free_name, stored
 
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +34,19 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their target weights, in the mixed order; documents of small sources may come twice."""
+    """Interleave the sources, so that each has its share of any stretch; every document comes once."""
     return mixture(docs).orderBy("position").select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all documents into eight shards of equal size."""
-    return shuffle_into_shards(docs, shards=8)
+    """Deal all documents at random to eight shards of equal size, each in the mixed order.
+
+    That is the order of the stored files and of the rows in them.
+    """
+    (file, row) = free_name(docs, "file", "row")
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    placed = docs.select("*", number.alias(file), F.col("_metadata.row_index").alias(row))
+    return keep_order(shuffle_into_shards(placed, shards=8), [file, row]).drop(file, row)
 
 
 STAGES = [
