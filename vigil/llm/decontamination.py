@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from vigil.llm.tables import free_name, numbered, stored
 
 #: Places of a mask that are hashed; the places between are ignored.
-MASKS = ((0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8))
+MASKS = ((0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8), (0, 1, 2, 6, 7, 8))
 SPAN = 9
-#: Benchmark seeds that one broadcast may hold, about 100 MB. More are looked up in further blocks.
+#: Benchmark seeds that one broadcast may hold, three numbers each. More are looked up in further blocks.
 SEEDS_PER_BLOCK = 1_000_000
 
 
@@ -65,8 +65,9 @@ def benchmark_matches(rows: DataFrame, benchmark: DataFrame, min_words: int = 13
 
     ``rows`` has the columns ``row`` and ``text``.
     """
-    items = benchmark.select(F.col(item).alias("item"), _words(item_text).alias("item_words"))
-    seeds = stored(_seeds(items, "item_words", "item_at", "seed"), "benchmark-seeds")
+    items = stored(benchmark.select(F.col(item).alias("item"), _words(item_text).alias("item_words")).withColumn(
+        "item_row", F.monotonically_increasing_id()), "benchmark-items")
+    seeds = stored(_seeds(items.drop("item"), "item_words", "item_at", "seed").drop("item_words"), "benchmark-seeds")
     blocks = 1 + seeds.count() // SEEDS_PER_BLOCK
     texts = _seeds(rows.select("row", _words("text").alias("words")), "words", "at", "seed")
 
@@ -79,7 +80,8 @@ def benchmark_matches(rows: DataFrame, benchmark: DataFrame, min_words: int = 13
     back = F.least(at, own_at)
     before = _stretch(F.reverse(F.slice(words, at - back + 1, back)), F.reverse(F.slice(own, own_at - back + 1, back)))
     in_place = F.size(F.filter(own, lambda word, i: word == F.get(words, at - own_at + i)))
-    hits = reduce(DataFrame.unionByName, found).select(
+    # Only hits need the items' words.
+    hits = reduce(DataFrame.unionByName, found).join(items, "item_row").select(
         "row", "item", F.size(own).alias("size"), (after + before).alias("n_words"), in_place.alias("in_place"))
     # Filtered after the sum: as a join condition, the comparison would copy a text's words for each of its seeds.
     longest = hits.groupBy("row", "item").agg(
