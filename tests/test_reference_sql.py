@@ -3,7 +3,7 @@
 import pytest
 
 from support import assert_same_rows, duck
-from vigil.jobs import alerting, drift, history, ingest, metrics, models, review, routing, streams, transactions
+from vigil.jobs import alerting, drift, fraud, history, ingest, metrics, models, review, routing, streams, transactions
 
 CASES = [
     (transactions.risky_transactions, transactions.RISKY_TRANSACTIONS_SQL),
@@ -58,6 +58,9 @@ CASES = [
     (review.keyed_adaptive_threshold, review.KEYED_ADAPTIVE_THRESHOLD_SQL),
     (review.threshold_tradeoff, review.THRESHOLD_TRADEOFF_SQL),
     (review.serving_skew, review.SERVING_SKEW_SQL),
+    (review.feature_separation, review.FEATURE_SEPARATION_SQL),
+    (fraud.card_testing_runs, fraud.CARD_TESTING_RUNS_SQL),
+    (fraud.account_freeze_effect, fraud.ACCOUNT_FREEZE_EFFECT_SQL),
     (streams.stream_alert_counts, alerting.ALERT_COUNTS_SQL),
     (streams.stream_event_rates, streams.STREAM_EVENT_RATES_SQL),
     (streams.stream_route_alerts, routing.ROUTE_ALERTS_SQL),
@@ -79,11 +82,10 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, root), duck(root, sql))
 
 
-def test_standin_backfill_matches_reference_sql(spark, sf_small):
-    # Replayed copies tie on every ordering key but get different deviation
-    # scores, so which copy's score is kept is not determined; the larger and
-    # odd tables hold such copies, the smallest one does not.
-    root = sf_small
+@pytest.mark.parametrize("which", ["sf_small", "sf_mid", "sf_odd"])
+def test_standin_backfill_matches_reference_sql(spark, request, which):
+    # A running variance differs in its last digits with the order of summing, hence the wider tolerance.
+    root = request.getfixturevalue(which)
     assert_same_rows(
         routing.standin_alert_backfill(spark, root), duck(root, routing.STANDIN_ALERT_BACKFILL_SQL), rel=5e-6
     )

@@ -13,7 +13,9 @@ from vigil.operators.alerts import dedup_alerts
 from vigil.operators.features import restore_features
 from vigil.operators.models import with_frozen_scores
 from vigil.operators.scoring import adaptive_threshold, ensemble
+from vigil.plans.blocks import in_order
 from vigil.plans.suppress import EMITTED_COL
+from vigil.plans.windows import keyed_prefix
 from vigil.schemas import FEATURE_NAMES
 from vigil.sources.tables import read_table
 
@@ -163,3 +165,42 @@ def rescore_history(spark: SparkSession, root: str) -> DataFrame:
         "tree_score", score.alias("anomaly_score"),
         (score > F.coalesce("threshold_used", F.lit(0.7))).alias("is_anomaly"),
         F.coalesce("is_anomaly", F.lit(False)).alias("was_anomaly"))
+
+
+def feature_separation(spark: SparkSession, root: str) -> DataFrame:
+    """How well each feature alone tells truly anomalous events from the others.
+
+    ``separation`` is the share of pairs of one anomalous and one other event in
+    which the anomalous one has the greater value; equal values count half.
+    Events are counted by value first.  One order over all features and values
+    then gives how many others lie below each value.
+    """
+    anomalous = F.coalesce(F.col("anomaly_label") == 1, F.lit(False))
+    scored = restore_features(read_table(spark, root, "scored_events")).select("features", anomalous.alias("anomalous"))
+    counts = scored.select("anomalous", F.posexplode("features").alias("place", "value")).groupBy("place", "value").agg(
+        F.count_if("anomalous").alias("hits"), F.count_if(~F.col("anomalous")).alias("others"))
+    ordered = in_order(counts, ["place", "value"], part="part")
+    below = keyed_prefix(ordered, [], "place", ["position"], sums={"below": F.col("others")}, bucket=F.col("part"))
+    exact = "decimal(38,0)"
+    # Each feature before this one has all the others below its end.
+    wins = below.groupBy("place").agg(
+        F.sum("hits").alias("anomalous_rows"), F.sum("others").alias("other_rows"), F.min("below").alias("start"),
+        F.sum(F.col("hits").cast(exact) * (2 * F.col("below") + F.col("others"))).cast("double").alias("twice"))
+    pairs = F.col("anomalous_rows").cast("double") * F.col("other_rows")
+    share = F.when(pairs > 0, F.col("twice") / (2 * pairs) - F.col("start") / F.col("other_rows"))
+    names = spark.createDataFrame(list(enumerate(FEATURE_NAMES)), "place int, feature string")
+    return names.join(wins, "place", "left").select(
+        "feature", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("anomalous_rows", "other_rows")], share.alias("separation"))
+
+
+FEATURE_SEPARATION_SQL = f"""
+WITH s AS (SELECT coalesce(anomaly_label = 1, false) AS hit, amount, {clean_json("features_json")} AS j FROM scored_events),
+v AS (SELECT hit, {RESTORED_VECTOR_SQL} AS x FROM s),
+e AS (SELECT t.i, hit, x[t.i] AS value FROM v, range(1, 12) t(i)),
+c AS (SELECT i, value, count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE NOT hit) AS others FROM e GROUP BY ALL),
+b AS (SELECT *, sum(others) OVER (PARTITION BY i ORDER BY value) - others AS below FROM c)
+SELECT {FEATURE_NAMES}[t.i] AS feature, CAST(coalesce(sum(hits), 0) AS BIGINT) AS anomalous_rows,
+       CAST(coalesce(sum(others), 0) AS BIGINT) AS other_rows,
+       CAST(sum(hits * (below + others / 2)) AS DOUBLE) / nullif(sum(hits) * sum(others), 0) AS separation
+FROM range(1, 12) t(i) LEFT JOIN b ON b.i = t.i GROUP BY t.i
+"""
