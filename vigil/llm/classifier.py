@@ -92,6 +92,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
 
     ``labels`` has one column for the key and one of 0 and 1.  Only the chosen
     documents' bags of features reach the driver, each of at most ``BUCKETS`` numbers.
+    Without documents of both labels there is nothing to tell apart: every
+    document then scores alike, by how often each label occurs.
     """
     ship_code(docs.sparkSession)
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
@@ -100,7 +102,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     bags = rows.join(F.broadcast(chosen), "key").select("label", "text").mapInPandas(
         _bags, "label int, bucket binary, share binary").toPandas()
     if bags["label"].nunique() < 2:
-        raise ValueError("training needs documents of both labels")
+        ones = int(bags["label"].sum())
+        return np.zeros(BUCKETS), float(np.log((ones + 1) / (len(bags) - ones + 1)))
     rows = sorted(zip(map(bytes, bags["bucket"]), map(bytes, bags["share"]), bags["label"]))  # whichever task was first
     return fit([(np.frombuffer(b, np.uint16), np.frombuffer(s, np.float32)) for b, s, _ in rows],
                np.array([label for *_, label in rows]))

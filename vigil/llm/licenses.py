@@ -5,7 +5,9 @@ A file's words are streamed through it, which gives at each word the longest
 run ending there that also stands in a template.  Runs that cannot grow are
 matches.  Matches of four words or more that follow each other in the file and
 in the same template, with small gaps, are chained to a span.  A licence is
-reported if its spans cover enough of its template.
+reported if a span covers enough of its template, which is nearly all of a short
+one.  Where spans of several templates overlap, the best covered one counts, and
+a span that follows "not" does not.
 
 Short phrases that name a licence are templates too; each place where one
 stands in full counts, however short.
@@ -52,13 +54,16 @@ TEMPLATES = {
         General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
         your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
         ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
-    "gpl": "is licensed under the GNU General Public License",
+    "gpl": ("is licensed under the GNU General Public License",
+            "is licensed under the terms of the GNU General Public License"),
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial International License",
-    "cc-by": "This work is licensed under a Creative Commons Attribution International License",
+    "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial",
+    "cc-by": "licensed under a Creative Commons Attribution",
 }
 LONG, GAP, COVERED = 4, 8, 0.6
+#: Words of a short template, and how much of it a span must cover.
+SHORT, SHORT_COVERED = 20, 0.8
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
 
@@ -69,8 +74,9 @@ def words_of(text: str) -> list[bytes]:
 class LicenceAutomaton:
     """Generalised suffix automaton over the words of all templates and phrases."""
 
-    def __init__(self, templates: dict[str, str], phrases: dict[str, str]) -> None:
-        self.templates = [(label, words_of(text)) for label, text in templates.items()]
+    def __init__(self, templates: dict[str, str | tuple[str, ...]], phrases: dict[str, str]) -> None:
+        self.templates = [(label, words_of(text)) for label, texts in templates.items()
+                          for text in ([texts] if isinstance(texts, str) else texts)]
         self.phrases = [(label, words_of(text)) for label, text in phrases.items()]
         every = [words for _, words in self.templates + self.phrases]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for words in every for w in words}))}
@@ -180,13 +186,17 @@ class LicenceAutomaton:
         matches: list[tuple[int, int, int]] = []
         for start, end in edges[edges[:, 1] - edges[:, 0] >= min(len(w) for _, w in self.phrases)].tolist():
             self.stream(ids[start:end].tolist(), start, places, matches)
-        spans, best = [], 1.0 if places else 0.0
+        found, spans, best = [], [], 1.0 if places else 0.0
         for t, start, end, covered in self.chains(matches):
             label, template = self.templates[t]
             share = min(1.0, covered / len(template))
             best = max(best, share)
-            if share >= COVERED:
-                spans.append({"label": label, "start": start, "stop": end, "covered": share})
+            enough = share >= (SHORT_COVERED if len(template) < SHORT else COVERED)
+            if enough and not (start and words[start - 1] == b"not"):
+                found.append({"label": label, "start": start, "stop": end, "covered": share})
+        for span in sorted(found, key=lambda s: (-s["covered"], s["start"] - s["stop"], s["label"])):
+            if all(span["stop"] <= s["start"] or s["stop"] <= span["start"] for s in spans):
+                spans.append(span)
         base = {self.phrases[p][0] for _, p in places}
         return (len(words), sorted(start for start, _ in places), sorted(base),
                 sorted(base | {s["label"] for s in spans}), spans, best)
@@ -196,7 +206,7 @@ RESULT = ("n_words long, places array<long>, base_labels array<string>, labels a
           "spans array<struct<label:string,start:long,stop:long,covered:double>>, score double")
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str] | None = None,
+def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str | tuple[str, ...]] | None = None,
                   phrases: dict[str, str] | None = None) -> DataFrame:
     """Add a struct ``license``: phrase places, labels, spans of templates, and the best coverage.
 
