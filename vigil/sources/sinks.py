@@ -69,8 +69,9 @@ def is_committed(spark, path: str, batch_id: int) -> bool:
 
 
 def _mark(spark, path: str, batch_id: int, folder: str, rows: int, schema: str) -> None:
-    marker = (int(batch_id), folder, int(rows), schema, time.time())
-    spark.createDataFrame([marker], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(
+    marker = {"batch_id": F.lit(int(batch_id)).cast("long"), "folder": F.lit(folder), "rows": F.lit(int(rows)).cast("long"),
+              "schema": F.lit(schema), "committed_at": F.lit(time.time())}
+    spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in marker.items()]).write.mode("append").parquet(
         f"{path.rstrip('/')}/_batches/span={int(batch_id) // SPAN}")
 
 
