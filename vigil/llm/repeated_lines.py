@@ -1,11 +1,12 @@
-"""Remove runs of lines that stood in an earlier document, found by fingerprints.
+"""Remove runs of lines that stood in an earlier document, found by winnowing.
 
-Every pair of following lines is hashed to a fingerprint.  Thinning them out, by
-keeping only the smaller one of neighbouring fingerprints, would lose runs of two.
-So would fingerprints of single lines, since the first place of a line need not
-be that of the pair.  Both lines of a pair are deleted wherever the pair
-is not at its first place; a longer run is all of its pairs.  A line of 50 words
-or more is a run of its own.
+Every line is hashed, and the smaller hash of each two following lines is kept as a
+fingerprint.  Equal runs of two lines or more therefore share a fingerprint at each
+step, and about a third of the lines are never keys.  Only fingerprints that occur
+more than once go on: they are extended to the lines before and after them, and both
+lines of such a pair are deleted wherever the pair is not at its first place.
+Pairs that overlap make up longer runs.  A line of 50 words or more is always a
+fingerprint, and a run of its own.
 
 Lines are compared without the spaces around them; lines without a word are
 never deleted and do not interrupt a run.  The first place is the smallest row
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.tables import free_name, numbered, stored
+from vigil.llm.tables import free_name, join_counted, numbered, stored
 
 #: Words that make a single line a run.
 LONG = 50
@@ -38,12 +39,32 @@ def _lines(text: Column) -> Column:
 
 
 def _fingerprints(lines: Column) -> Column:
-    """Hash, first and last line of every pair of following lines and of every long line."""
-    pairs = F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), lambda x, i: F.struct(
-        F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]).alias("mark"), x["line"].alias("at"), F.get(lines, i + 1)["line"].alias("last")))
-    single = F.transform(F.filter(lines, lambda x: x["long"]), lambda x: F.struct(
-        F.xxhash64(x["hash"]).alias("mark"), x["line"].alias("at"), x["line"].alias("last")))
-    return F.concat(pairs, single)
+    """Lines with the smallest hash of a window of two, each with the neighbours that it was smallest against."""
+    def against(x: Column, i: Column) -> Column:
+        before, after = F.get(lines, i - 1), F.get(lines, i + 1)
+        return F.struct(
+            x["hash"].alias("mark"), x["line"].alias("at"), x["long"].alias("long"),
+            F.when(x["hash"] < before["hash"], F.struct(before["hash"].alias("hash"), before["line"].alias("line"))).alias("before"),
+            F.when(x["hash"] <= after["hash"], F.struct(after["hash"].alias("hash"), after["line"].alias("line"))).alias("after"))
+
+    return F.filter(F.transform(lines, against), lambda x: x["long"] | x["before"].isNotNull() | x["after"].isNotNull())
+
+
+def _runs() -> Column:
+    """The runs around one fingerprint: with the line before it, with the line after it, and a long line alone."""
+    def run(key: Column, at: Column, last: Column) -> Column:
+        return F.struct(key.alias("run"), at.alias("at"), last.alias("last"))
+
+    return F.array_compact(F.array(
+        F.when(F.col("before").isNotNull(), run(F.xxhash64("before.hash", "mark"), F.col("before.line"), F.col("at"))),
+        F.when(F.col("after").isNotNull(), run(F.xxhash64("mark", "after.hash"), F.col("at"), F.col("after.line"))),
+        F.when(F.col("long"), run(F.xxhash64("mark"), F.col("at"), F.col("at")))))
+
+
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """The fingerprints of every text: ``row``, ``mark``, the line ``at`` which it stands, and its neighbours."""
+    lines = rows.where(F.col("text").isNotNull()).select("row", _lines(F.col("text")).alias("lines"))
+    return lines.select("row", F.explode(_fingerprints(F.col("lines"))).alias("m")).select("row", "m.*")
 
 
 def repeated_line_numbers(rows: DataFrame) -> DataFrame:
@@ -51,10 +72,11 @@ def repeated_line_numbers(rows: DataFrame) -> DataFrame:
 
     ``rows`` has a unique ``row`` and a ``text``.
     """
-    lines = rows.where(F.col("text").isNotNull()).select("row", _lines(F.col("text")).alias("lines"))
-    marks = stored(lines.select("row", F.explode(_fingerprints(F.col("lines"))).alias("m")).select("m.mark", "row", "m.at", "m.last"), "lines")
-    first = marks.groupBy("mark").agg(F.min(F.struct("row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = marks.join(first, "mark").where(F.struct("row", "at") > F.col("first"))
+    marks = stored(fingerprints(rows), "line-fingerprints")
+    often = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1"), "repeated-fingerprints")
+    runs = stored(join_counted(marks, often, "mark").select("row", F.explode(_runs()).alias("r")).select("row", "r.*"), "line-runs")
+    first = stored(runs.groupBy("run").agg(F.min(F.struct("row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1"), "first-runs")
+    later = join_counted(runs, first, "run").where(F.struct("row", "at") > F.col("first"))
     found = later.select("row", F.explode(F.array("at", "last")).alias("line"))
     return found.groupBy("row").agg(F.collect_set("line").alias("lines"))
 

@@ -42,6 +42,22 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+#: No more keys than this can each hold more than one of as many equal parts of a table.
+HOT_KEYS = 10_000
+
+
+def join_counted(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Join the stored ``rows`` with ``found``, which has one row for each key and the key's number of rows as ``n``.
+
+    Keys with more than a ten-thousandth of all rows, so fewer than 10,000 keys,
+    are broadcast, and their rows stay where they are.  The others are shuffled.
+    """
+    bound = rows.count() // HOT_KEYS
+    hot = F.broadcast(found.where(F.col("n") > bound))
+    rest = rows.join(hot.select(key), key, "left_anti").join(found.where(F.col("n") <= bound), key)
+    return rows.join(hot, key).unionByName(rest)
+
+
 def placed(df: DataFrame, key: str, order: list[str], name: str = "place") -> DataFrame:
     """Add each row's place among the rows of its key, from 0, in ``order`` (nulls first).
 
