@@ -54,6 +54,7 @@ CASES = [
     (ingest.decode_raw_transactions, ingest.DECODE_RAW_TRANSACTIONS_SQL),
     (ingest.write_scored_history, ingest.WRITE_SCORED_HISTORY_SQL),
     (ingest.publish_scored_events, ingest.PUBLISH_SCORED_EVENTS_SQL),
+    (ingest.compact_history, ingest.COMPACT_HISTORY_SQL),
     (models.promote_model, models.PROMOTE_MODEL_SQL),
     (review.keyed_adaptive_threshold, review.KEYED_ADAPTIVE_THRESHOLD_SQL),
     (review.threshold_tradeoff, review.THRESHOLD_TRADEOFF_SQL),

@@ -12,7 +12,7 @@ from vigil.operators.scoring import standin_score
 from vigil.schemas import FEATURE_NAMES, SCORED_COLUMNS, SCORED_EVENTS
 from vigil.session import fresh_folder
 from vigil.sources.messages import DECODED_COLUMNS, decode_transactions
-from vigil.sources.sinks import append_history, read_history_table, to_json_messages
+from vigil.sources.sinks import append_batches, append_history, merge_history, read_history_table, remove_merged, to_json_messages
 from vigil.sources.tables import read_table
 from vigil.streaming.common import run_until_drained, stream_table
 
@@ -126,6 +126,29 @@ FROM ({ENRICHED})
 """
 
 
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the scored history in few files although it is appended hour by hour.
+
+    Each hour of events is a batch with files of its own.  Merging them leaves
+    each day with as many files as its rows need, and the small files go.  All
+    batches are then sent again, as after a restart, which adds nothing.
+    """
+    scored = read_table(spark, root, "scored_events").select(*SCORED_COLUMNS)
+    target = fresh_folder(spark, "hourly-history")
+    hour = F.coalesce(F.floor(F.unix_seconds("timestamp") / 3600), F.lit(-1))
+    append_batches(scored, target, hour)
+    merge_history(spark, target)
+    remove_merged(spark, target)
+    append_batches(scored, target, hour)
+    back = read_history_table(spark, target)
+    if back is None:
+        back = scored.withColumn("event_date", F.to_date("timestamp"))
+    return back.select(*SCORED_COLUMNS, "event_date")
+
+
+COMPACT_HISTORY_SQL = f"SELECT {', '.join(SCORED_COLUMNS)}, CAST(timestamp AS DATE) AS event_date FROM scored_events"
+
+
 def publish_scored_events(spark: SparkSession, root: str) -> DataFrame:
     """Publish every scored event as a JSON message to a folder sink, by a checkpointed stream.
 
