@@ -62,6 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+# Folders made by this process.
+_FRESH: set[str] = set()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark)
@@ -71,9 +75,24 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
         os.makedirs(local, exist_ok=True)
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
+    _FRESH.add(path)
     return path
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder in whatever file system it is; callers pass only folders that they made in this process."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def remove_fresh(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``fresh_folder`` made in this process; any other is refused."""
+    if path not in _FRESH:
+        raise ValueError(f"{path} was not made by this process")
+    delete_folder(spark, path)
+    _FRESH.discard(path)
+
+
 _SHIPPED: set[int] = set()
 
 

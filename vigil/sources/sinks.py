@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vigil.session import delete_folder
+
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "event_date", mode: str = "append") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col``.
@@ -249,8 +251,7 @@ def remove_merged(spark, path: str) -> list[str]:
         if folder not in _MADE:
             left.append(files)
             continue
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        delete_folder(spark, folder)
         _MADE.discard(folder)
     return left
 
