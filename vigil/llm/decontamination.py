@@ -29,15 +29,33 @@ MASKS = ((0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8), (0, 1, 2, 6, 7, 8))
 SPAN = 9
 #: Benchmark seeds that one broadcast may hold, three numbers each. More are looked up in further blocks.
 SEEDS_PER_BLOCK = 1_000_000
+#: Words of a text whose seeds are looked up together. All hits of one piece are held at once, each with the piece.
+PIECE_WORDS = 256
 
 
 def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text)), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _seeds(table: DataFrame, words: str, at: str, seed: str) -> DataFrame:
-    """One row per word position and mask."""
-    places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
+def _pieces(texts: DataFrame, longest: int) -> DataFrame:
+    """Cut ``words`` into pieces with ``longest`` words of the text around them: those from ``first`` to ``last`` are its own.
+
+    A text with many hits is so never copied for each of them.
+    """
+    words, core = F.col("words"), max(PIECE_WORDS, longest)
+    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(core)))
+
+    def piece(start: Column) -> Column:
+        first = F.least(start, F.lit(longest))
+        return F.struct(first.alias("first"), F.slice(words, start - first + 1, first + core + longest).alias("words"))
+
+    cut = texts.select("row", F.explode(F.transform(starts, piece)).alias("piece"))
+    return cut.select("row", "piece.words", "piece.first", (F.col("piece.first") + core - 1).alias("last"))
+
+
+def _seeds(table: DataFrame, words: str, at: str, seed: str, first: Column, last: Column) -> DataFrame:
+    """One row per mask and word position from ``first`` to ``last``."""
+    places = F.when(F.size(words) >= SPAN, F.sequence(first, F.least(last, F.size(words) - SPAN)))
     placed = table.select("*", F.explode(places).alias(at))
     return placed.select("*", F.explode(F.array(*[
         F.xxhash64(F.lit(m), *[F.get(words, F.col(at) + k) for k in mask]) for m, mask in enumerate(MASKS)
@@ -67,9 +85,12 @@ def benchmark_matches(rows: DataFrame, benchmark: DataFrame, min_words: int = 13
     """
     items = stored(benchmark.select(F.col(item).alias("item"), _words(item_text).alias("item_words")).withColumn(
         "item_row", F.monotonically_increasing_id()), "benchmark-items")
-    seeds = stored(_seeds(items.drop("item"), "item_words", "item_at", "seed").drop("item_words"), "benchmark-seeds")
+    seeds = stored(_seeds(items.drop("item"), "item_words", "item_at", "seed", F.lit(0), F.size("item_words")).drop(
+        "item_words"), "benchmark-seeds")
+    longest = max(items.agg(F.max(F.size("item_words"))).first()[0] or 0, SPAN)
     blocks = 1 + seeds.count() // SEEDS_PER_BLOCK
-    texts = _seeds(rows.select("row", _words("text").alias("words")), "words", "at", "seed")
+    pieces = _pieces(rows.select("row", _words("text").alias("words")), longest)
+    texts = _seeds(pieces, "words", "at", "seed", F.col("first"), F.col("last")).drop("first", "last")
 
     found = []
     for block in range(blocks):
