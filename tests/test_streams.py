@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from support import assert_same_rows
 from vigil.jobs import alerting, ingest, routing, streams
+from vigil.streaming import stateful
 
 TABLES = {
     "scored_events": "timestamp",
     "drift_events": "timestamp",
     "alerts": "timestamp",
     "txn_messages": "kafka_timestamp",
+    "txn_events": "received_at",
 }
 
 
@@ -73,6 +77,26 @@ def test_drift_detection_over_micro_batches(spark, split_root):
     )
 
 
+def test_arrival_windows_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+    user, time = rng.integers(0, 5, 400), rng.integers(0, 900, 400)
+    amount = np.round(rng.choice([0.5, 100.0], 400) * rng.random(400), 3)
+    wanted = np.arange(100, 400)
+    found = stateful.trailing_on_arrival(user, time, amount, wanted, 60)
+    for i, (mean, std, z) in zip(wanted, found):
+        seen = amount[: i + 1][(user[: i + 1] == user[i]) & (time[: i + 1] > time[i] - 60) & (time[: i + 1] <= time[i])]
+        exact = sum(Decimal(str(a)) for a in seen) / len(seen)
+        deviation = seen.std(ddof=1) if len(seen) > 1 else 0.0
+        assert mean == float(exact.quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP"))
+        assert std == pytest.approx(deviation, abs=6e-5)
+        assert z == pytest.approx((amount[i] - float(exact)) / (deviation if deviation > 1 else 1), abs=6e-5)
+
+
+def test_enrichment_is_the_same_however_the_stream_is_cut(spark, sf_small, split_root):
+    whole = streams.stream_enrich_transactions(spark, sf_small).toPandas()
+    assert_same_rows(streams.stream_enrich_transactions(spark, split_root, max_files_per_trigger=1), whole)
+
+
 def test_streamed_alerts_are_notified_once(spark, split_root, tmp_path):
     calls = str(tmp_path / "calls")
 

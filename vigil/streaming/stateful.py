@@ -10,9 +10,8 @@ by batch id stay exactly once.
 
 from __future__ import annotations
 
-import bisect
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import numpy as np
@@ -115,33 +114,83 @@ ENRICH_STREAM_COLUMNS = [
 ]
 
 
-def _round4(x: Decimal) -> float:
-    return float(x.quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP"))
+# Groups that users are dealt into.  A group's rows of one time bucket share a state, so that few rows do not cost a call each.
+USER_GROUPS = 16
+# Rows of all windows that are looked at together.
+WINDOW_ROWS = 1_000_000
+
+
+def _round4(exact: Callable[[int], Decimal], near: np.ndarray, error: np.ndarray) -> np.ndarray:
+    """Values rounded half up to 4 places; ``exact`` is asked only for those that are within ``error`` of a tie."""
+    scaled = np.abs(near) * 1e4
+    out = np.copysign(np.floor(scaled + 0.5), near) / 1e4
+    for i in np.flatnonzero(np.abs(scaled - np.floor(scaled) - 0.5) <= error * 1e4 + 1e-9):
+        out[i] = float(exact(i).quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP"))
+    return out
+
+
+def _amount_stats(windows: np.ndarray, amount: np.ndarray) -> np.ndarray:
+    """Mean, deviation and z-score of each row's ``amount`` in its window; all windows have the same size."""
+    n = windows.shape[1]
+    mean, std = windows.mean(axis=1), windows.std(axis=1, ddof=1) if n > 1 else np.zeros(len(windows))
+    error = np.abs(windows).max(axis=1) * n * 1e-15
+
+    def exact_mean(i: int) -> Decimal:
+        return sum(Decimal(repr(a)) for a in windows[i].tolist()) / n
+
+    z = _round4(lambda i: Decimal(repr(float(amount[i]))) - exact_mean(i), amount - mean, error)
+    wide = std > 1.0
+    z[wide] = [round(v, 4) for v in ((amount[wide] - mean[wide]) / std[wide]).tolist()]
+    return np.column_stack([_round4(exact_mean, mean, error), [round(v, 4) for v in std.tolist()], z])
+
+
+def trailing_on_arrival(user: np.ndarray, time: np.ndarray, amount: np.ndarray, wanted: np.ndarray, width: int) -> np.ndarray:
+    """``_amount_stats`` of the rows numbered ``wanted``, each over its user's rows in ``(time - width, time]`` up to itself.
+
+    Rows are in order of arrival.
+    """
+    order = np.lexsort((time, user))
+    place = np.unique(user, return_inverse=True)[1] * (np.ptp(time) + width + 1) + time - time.min()
+    place = place[order]
+    at = np.argsort(order)[wanted]
+    first = np.searchsorted(place, place[at] - width, "right")
+    sizes = np.searchsorted(place, place[at], "right") - first
+    out = np.empty((len(wanted), 3))
+    part = np.cumsum(sizes) // WINDOW_ROWS
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        row = np.repeat(np.arange(a, b), sizes[a:b])
+        inside = order[np.arange(len(row)) - np.repeat(np.cumsum(sizes[a:b]) - sizes[a:b], sizes[a:b]) + first[row]]
+        seen = inside <= wanted[row]
+        inside, counts = amount[inside[seen]], np.bincount(row[seen] - a, minlength=b - a)
+        starts = np.cumsum(counts) - counts
+        for n in np.unique(counts):
+            same = np.flatnonzero(counts == n)
+            out[a + same] = _amount_stats(inside[starts[same][:, None] + np.arange(n)], amount[wanted[a + same]])
+    return out
 
 
 def enrich_stream(
     transactions: DataFrame,
     seconds: int = 60,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 86_400,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Enrich a transaction stream in arrival order with per-user state.
 
     A row's window holds the user's rows that arrived no later than it with
-    event time in ``(t - seconds, t]``.  A state holds one user's
-    (event time, amount) pairs of one time bucket, sorted by event time, so a
-    row's window is found by binary search.  Rows near the end of a bucket are
-    copied into the next one, so however late a row comes, it sees its whole
-    window, and no state grows with a user's history.  Means are exact decimals, as in the batch form.
-    Columns named in ``extra`` are passed through.
+    event time in ``(t - seconds, t]``.  A state holds the users, event times and
+    amounts of one group of users in one time bucket.  Rows near the end of a
+    bucket are copied into the next one, so however late a row comes, it sees its
+    whole window, and no state grows with a user's history.  Means are exact
+    decimals, as in the batch form.  Columns named in ``extra`` are passed through.
     """
     ship_code(transactions.sparkSession)
     from vigil.operators.enrich import apply_defaults, valid_transactions
 
-    valid = apply_defaults(valid_transactions(transactions)).withColumn("t_us", F.unix_micros("event_time")).withColumn(
-        "arrival_us", F.unix_micros("received_at")
-    )
+    valid = apply_defaults(valid_transactions(transactions))
     fields = {f.name: f for f in valid.schema.fields}
+    kept = [*ENRICH_STREAM_COLUMNS[:10], *extra]
     out_schema = T.StructType([
         *[fields[c] for c in ENRICH_STREAM_COLUMNS[:10]],
         T.StructField("amount_mean_60s", T.DoubleType()),
@@ -156,49 +205,35 @@ def enrich_stream(
     state_schema = T.StructType([T.StructField("history", T.BinaryType())])
     width = seconds * MICROS
     bucket = bucket_seconds * MICROS
-    own = F.floor(F.col("t_us") / bucket)
-    following = F.floor((F.col("t_us") + width) / bucket)
-    placed = valid.withColumn("bucket", F.explode(F.array_distinct(F.array(own, following)))).withColumn(
-        "at_home", F.col("bucket") == own)
+    t_us = F.unix_micros("event_time")
+    own = F.floor(t_us / bucket)
+    following = F.floor((t_us + width) / bucket)
+    placed = valid.select(
+        *dict.fromkeys([*kept, "kafka_partition", "kafka_offset"]), t_us.alias("t_us"),
+        F.unix_micros("received_at").alias("arrival_us"), F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("user_group"),
+        own.alias("own"), F.explode(F.array_distinct(F.array(own, following))).alias("bucket"))
 
     def fold(key, batches, state: GroupState):
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["arrival_us", "kafka_partition", "kafka_offset"], kind="mergesort")
-        # the user's history, kept sorted by event time: parallel lists of times and amounts (as text)
-        times, amounts = pickle.loads(state.get[0]) if state.exists else ([], [])
-        out = []
-        for rec in pdf.itertuples(index=False):
-            t = int(rec.t_us)
-            amount = float(rec.amount)
-            at = bisect.bisect_right(times, t)
-            times.insert(at, t)
-            amounts.insert(at, repr(amount))
-            lo = bisect.bisect_right(times, t - width)
-            hi = bisect.bisect_right(times, t)
-            if not rec.at_home:
-                continue
-            window = [Decimal(a) for a in amounts[lo:hi]]
-            n = len(window)
-            mean = sum(window) / n
-            values = np.array([float(a) for a in amounts[lo:hi]])
-            std = float(values.std(ddof=1)) if n > 1 else 0.0
-            if std <= 1.0:
-                z = _round4(Decimal(repr(amount)) - mean)
-            else:
-                z = round((amount - float(mean)) / std, 4)
-            high = int(rec.merchant_category in ("crypto", "wire_transfer"))
-            odd = int(0 <= int(rec.hour_of_day) <= 5)
-            risk = (not rec.location_match) + (not rec.device_known) + high + odd + (z > 3)
-            out.append((
-                rec.event_id, rec.user_id, rec.event_time, amount, rec.merchant_category, int(rec.hour_of_day),
-                bool(rec.location_match), bool(rec.device_known), int(rec.transactions_last_hour), rec.received_at,
-                _round4(mean), round(std, 4), z, round(int(rec.transactions_last_hour) / 4.0, 4), high, odd,
-                float(risk), *[getattr(rec, c) for c in extra],
-            ))
-        state.update((pickle.dumps((times, amounts)),))
-        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
-
-    return placed.groupBy("user_id", "bucket").applyInPandasWithState(
+        pdf = pdf.sort_values(["arrival_us", "kafka_partition", "kafka_offset"], kind="mergesort", ignore_index=True)
+        new = [pdf[c].to_numpy(kind) for c, kind in (("user_id", np.int64), ("t_us", np.int64), ("amount", np.float64))]
+        # in order of arrival
+        old = pickle.loads(state.get[0]) if state.exists else [column[:0] for column in new]
+        history = [np.concatenate(both) for both in zip(old, new)]
+        state.update((pickle.dumps(history),))
+        at_home = np.flatnonzero(pdf["own"].to_numpy() == key[1])
+        out = pdf.loc[at_home, kept].copy()
+        stats = trailing_on_arrival(*history, at_home + len(old[0]), width)
+        out["amount_mean_60s"], out["amount_std_60s"], out["amount_zscore"] = stats.T
+        out["tx_velocity_ratio"] = out["transactions_last_hour"] / 4.0
+        out["is_high_risk_merchant"] = out["merchant_category"].isin(["crypto", "wire_transfer"]).astype(int)
+        out["is_odd_hour"] = out["hour_of_day"].between(0, 5).astype(int)
+        out["risk_score_raw"] = (
+            (~out["location_match"].astype(bool)).astype(float) + ~out["device_known"].astype(bool)
+            + out["is_high_risk_merchant"] + out["is_odd_hour"] + (out["amount_zscore"] > 3))
+        yield out[[f.name for f in out_schema.fields]]
+
+    return placed.groupBy("user_group", "bucket").applyInPandasWithState(
         fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
 
