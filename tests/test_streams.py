@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -77,6 +78,24 @@ def test_drift_detection_over_micro_batches(spark, split_root):
     )
 
 
+def test_drift_detectors_hold_one_frame_of_rows_at_a_time():
+    read = []
+
+    def frames():
+        for i in range(4):
+            read.append(i)
+            yield pd.DataFrame({"timestamp": pd.Timestamp("2026-03-02", tz="UTC"), "event_id": [f"{i}-{j}" for j in range(500)],
+                                "detector_key": "amount", "value": 100.0 * (i > 1) + np.arange(500) % 7})
+
+    cut = []
+    for n, out in enumerate(stateful.fold_detectors(frames(), {})):
+        cut.append(out)
+        assert len(read) == min(n + 1, 4)
+    whole = pd.concat(stateful.fold_detectors(iter([pd.concat(frames(), ignore_index=True)]), {}))
+    assert pd.concat(cut)["event_id"].dropna().tolist() == whole["event_id"].dropna().tolist() != []
+    assert cut[-1]["saved"].item() == whole["saved"].iloc[-1]
+
+
 def test_arrival_windows_equal_a_plain_search():
     rng = np.random.default_rng(3)
     user, time = rng.integers(0, 5, 400), rng.integers(0, 900, 400)

@@ -12,16 +12,18 @@ from pyspark.sql import types as T
 from vigil.operators.features import with_feature_vector
 from vigil.operators.online import score_online
 from vigil.operators.router import notify
+from vigil.plans.blocks import stored
 from vigil.schemas import ALERTS, DRIFT_EVENTS, SCORED_EVENTS, TXN_EVENTS, TXN_MESSAGES
 from vigil.session import fresh_folder
 from vigil.sources.models import load_snapshot, save_snapshot
 from vigil.sources.messages import DECODED_COLUMNS, decode_transactions
-from vigil.sources.sinks import append_history, read_history_table
+from vigil.sources.sinks import append_history, read_history_table, read_if_exists
 from vigil.sources.tables import read_table
 from vigil.streaming import stateful
 from vigil.streaming.common import run_until_drained, stream_table
 
 HEARTBEAT = "_vg_heartbeat"
+DETECTOR_STATES = "step long, feature string, saved binary"
 
 
 def _windowed_counts(
@@ -175,13 +177,32 @@ def stream_enrich_transactions(spark: SparkSession, root: str, max_files_per_tri
 
 
 def stream_detect_drift(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Data and concept drift detected continuously over the scored stream, detectors checkpointed."""
-    out = _stateful_to_history(
-        spark, root, "scored_events", SCORED_EVENTS, stateful.detect_drift_stream, "timestamp", "stream-drift",
-        max_files_per_trigger,
-    )
-    cols = [f.name for f in stateful.DRIFT_STREAM_SCHEMA.fields]
-    return out.select(*cols) if out is not None else spark.createDataFrame([], stateful.DRIFT_STREAM_SCHEMA)
+    """Data and concept drift detected continuously over the scored stream.
+
+    Each batch's drifts are stored, then the states of the detectors.  A batch
+    that is run again finds its drifts stored and starts from the same states.
+    """
+    target, checkpoint = fresh_folder(spark, "stream-drift-history"), fresh_folder(spark, "stream-drift-checkpoint")
+    states = f"{fresh_folder(spark, 'stream-drift-detectors')}/data"
+    columns = stateful.DRIFT_STREAM_SCHEMA.names
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A few thousand bytes for each of the four detectors.
+        earlier = read_if_exists(spark, states, DETECTOR_STATES).where(F.col("step") < batch_id)
+        newest = earlier.groupBy("feature").agg(F.max_by("saved", "step").alias("saved")).collect()
+        found = stored(stateful.detect_drift_batch(batch, {r["feature"]: bytes(r["saved"]) for r in newest}), "stream-drifts")
+        append_history(found.where("saved IS NULL").select(*columns), target, batch_id, time_col="timestamp")
+        found.where("saved IS NOT NULL").select(F.lit(batch_id).cast("long").alias("step"), "feature", "saved").coalesce(
+            1).write.mode("append").parquet(states)
+
+    def start():
+        source = stream_table(spark, root, "scored_events", SCORED_EVENTS, max_files_per_trigger)
+        return source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+    run_until_drained(start)
+    run_until_drained(start)
+    out = read_history_table(spark, target)
+    return out.select(*columns) if out is not None else spark.createDataFrame([], stateful.DRIFT_STREAM_SCHEMA)
 
 
 def stream_decode_transactions(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

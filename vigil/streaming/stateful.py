@@ -6,6 +6,9 @@ the key's checkpointed state and stores the new state.  State lives in the
 state store and survives a stop and restart from the checkpoint; a replayed
 micro-batch recomputes from the state as of its start, so outputs written
 by batch id stay exactly once.
+
+Drift detectors are the exception: each reads all rows of a micro-batch in
+order, too many to hold at once, so Spark sorts them and the caller keeps the states.
 """
 
 from __future__ import annotations
@@ -22,10 +25,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.alerts import SEVERITY_TTL_SECONDS, severity
-from vigil.functions.columns import MICROS
+from vigil.functions.columns import MICROS, finite_or
 from vigil.operators import features as FX
 from vigil.operators.alerts import alert_record, flagged
-from vigil.operators.drift import FEATURE_ORDINAL, OTHER_ORDINAL, RETRAIN_COOLDOWN_SECONDS, Adwin, ddm_firings, DDM_START
+from vigil.operators.drift import (
+    DDM_START, FEATURE_ORDINAL, OTHER_ORDINAL, RETRAIN_COOLDOWN_SECONDS, Adwin, ddm_firings, prediction_error)
 from vigil.schemas import ALERTS
 from vigil.session import ship_code
 
@@ -247,50 +251,54 @@ DRIFT_STREAM_SCHEMA = T.StructType([
 ])
 
 
-def detect_drift_stream(scored: DataFrame) -> DataFrame:
-    """Data drift (ADWIN per feature) and concept drift (DDM) over a scored stream.
+# Drifts, and after them one row for each detector that saw rows, with its name in ``feature`` and its state in ``saved``.
+DETECTED = T.StructType([*DRIFT_STREAM_SCHEMA.fields, T.StructField("saved", T.BinaryType())])
+
+
+def fold_detectors(batches: Iterator[pd.DataFrame], saved: dict[str, bytes]) -> Iterator[pd.DataFrame]:
+    """Run detectors on from their ``saved`` states over rows sorted by detector and time, one frame of them at a time."""
+    name, state = None, None
 
-    Each detector is one key; its state (the pickled detector) is
-    checkpointed, so a restart continues where it stopped.
+    def ended() -> pd.DataFrame:
+        return pd.DataFrame([(None, None, None, name, None, pickle.dumps(state))], columns=DETECTED.names)
+
+    for pdf in batches:
+        for key, rows in pdf.groupby("detector_key", sort=False):
+            if key != name:
+                if name is not None:
+                    yield ended()
+                name, state = key, pickle.loads(saved[key]) if key in saved else None
+            values = rows["value"].to_numpy()
+            concept = name == "error_rate"
+            if concept:
+                hits, state = ddm_firings(values.astype(int), state or DDM_START)
+            else:
+                state = state or Adwin()
+                hits = np.array([state.update(x) for x in values.tolist()], dtype=bool)
+            out = rows.loc[hits, ["timestamp", "event_id"]].copy()
+            out["drift_type"], out["feature"], out["detector"] = (
+                "concept" if concept else "data", name, "DDM" if concept else "ADWIN")
+            out["saved"] = None
+            yield out
+    if name is not None:
+        yield ended()
+
+
+def detect_drift_batch(scored: DataFrame, saved: dict[str, bytes]) -> DataFrame:
+    """Data drift (ADWIN per feature) and concept drift (DDM) in one micro-batch, as ``DETECTED``.
+
+    Each detector reads its rows in order from a sorted partition, so a task holds
+    a few thousand rows however many a micro-batch has.
     """
     ship_code(scored.sparkSession)
-    scored = FX.restore_features(scored)
-    zscore = F.col("features")[1]
-    err = (
-        F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("int") != F.coalesce(F.col("anomaly_label"), F.lit(0))
-    ).cast("double")
-    pairs = F.array(
-        F.struct(F.lit("amount").alias("detector_key"), F.col("amount").cast("double").alias("value")),
-        F.struct(F.lit("amount_zscore").alias("detector_key"), zscore.alias("value")),
-        F.struct(F.lit("anomaly_score").alias("detector_key"), F.col("anomaly_score").alias("value")),
-        F.struct(F.lit("error_rate").alias("detector_key"), err.alias("value")),
-    )
+    scored = prediction_error(FX.restore_features(scored))
+    values = {"amount": F.col("amount"), "amount_zscore": F.col("features")[1], "anomaly_score": F.col("anomaly_score"),
+              "error_rate": F.col("error")}
+    pairs = F.array(*[F.struct(F.lit(k).alias("detector_key"), finite_or(v.cast("double"), 0.0).alias("value"))
+                      for k, v in values.items()])
     inputs = scored.select("timestamp", "event_id", F.explode(pairs).alias("p")).select(
-        "timestamp", "event_id", "p.detector_key", "p.value"
-    )
-    state_schema = T.StructType([T.StructField("detector", T.BinaryType())])
-
-    def fold(key, batches, state: GroupState):
-        name = key[0]
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["timestamp", "event_id"], na_position="first", kind="mergesort"
-        )
-        values = pdf["value"].astype("float64")
-        values = values.where(np.isfinite(values), 0.0).fillna(0.0)
-        saved = pickle.loads(state.get[0]) if state.exists else None
-        if name == "error_rate":
-            hits, saved = ddm_firings(values.to_numpy().astype(int), saved or DDM_START)
-        else:
-            detector = saved or Adwin()
-            hits = np.array([detector.update(float(x)) for x in values], dtype=bool)
-            saved = detector
-        out = pdf.loc[hits, ["timestamp", "event_id"]].copy()
-        concept = name == "error_rate"
-        out["drift_type"], out["feature"], out["detector"] = (
-            "concept" if concept else "data", name, "DDM" if concept else "ADWIN")
-        state.update((pickle.dumps(saved),))
-        yield out[[f.name for f in DRIFT_STREAM_SCHEMA.fields]]
-
-    return inputs.groupBy("detector_key").applyInPandasWithState(
-        fold, DRIFT_STREAM_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+        "timestamp", "event_id", "p.detector_key", "p.value")
+    order = [F.col(c).asc_nulls_first() for c in ("detector_key", "timestamp", "event_id")]
+    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return inputs.repartition(partitions, "detector_key").sortWithinPartitions(*order).mapInPandas(
+        lambda batches: fold_detectors(batches, saved), DETECTED)
