@@ -274,7 +274,7 @@ def fold_detectors(batches: Iterator[pd.DataFrame], saved: dict[str, bytes]) ->
                 hits, state = ddm_firings(values.astype(int), state or DDM_START)
             else:
                 state = state or Adwin()
-                hits = np.array([state.update(x) for x in values.tolist()], dtype=bool)
+                hits = state.updates(values.tolist())
             out = rows.loc[hits, ["timestamp", "event_id"]].copy()
             out["drift_type"], out["feature"], out["detector"] = (
                 "concept" if concept else "data", name, "DDM" if concept else "ADWIN")
